@@ -26,12 +26,12 @@ def norm(v):
         return Decimal(v).normalize() if v == v else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
@@ -47,3 +47,12 @@ def assert_same(df, data_dir: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def assert_same_keys(df, data_dir: str, sql: str, n_keys: int = 1):
+    """Same row count and same key values; used where repeated ids leave ties open."""
+    cols, rows = duck_rows(data_dir, sql)
+    assert list(df.columns) == list(cols), (df.columns, cols)
+    got = sorted((tuple(norm(x) for x in r[:n_keys]) for r in df.collect()), key=repr)
+    want = sorted((tuple(norm(x) for x in r[:n_keys]) for r in rows), key=repr)
+    assert got == want
