@@ -47,7 +47,7 @@ def is_numeric_text(c: Column) -> Column:
 
 
 def _as_decimal(c: Column) -> Column:
-    return F.try_cast(F.trim(c), T.DecimalType(38, 10))
+    return F.trim(c).try_cast(T.DecimalType(38, 10))
 
 
 def leading_int(c: Column) -> Column:
@@ -58,22 +58,22 @@ def leading_int(c: Column) -> Column:
     ``'12.7'`` gives 12.
     """
     digits = F.regexp_extract(c, _LEADING_INT_RE, 1)
-    return F.coalesce(F.try_cast(F.when(digits != "", digits), T.LongType()), F.lit(0).cast("bigint"))
+    return F.coalesce(F.when(digits != "", digits).try_cast(T.LongType()), F.lit(0).cast("bigint"))
 
 
 def int_or_null(c: Column) -> Column:
     """Integer of numeric text (fraction truncated); NULL for blank or non-numeric."""
-    return F.when(is_numeric_text(c), F.try_cast(_as_decimal(c), T.LongType()))
+    return F.when(is_numeric_text(c), _as_decimal(c).try_cast(T.LongType()))
 
 
 def money_or_null(c: Column) -> Column:
     """DECIMAL(18,2) of numeric text, rounded half up; NULL for blank or non-numeric."""
-    return F.when(is_numeric_text(c), F.try_cast(_as_decimal(c), T.DecimalType(18, 2)))
+    return F.when(is_numeric_text(c), _as_decimal(c).try_cast(T.DecimalType(18, 2)))
 
 
 def rate_or_null(c: Column) -> Column:
     """DECIMAL(18,6) of numeric text; NULL for blank or non-numeric."""
-    return F.when(is_numeric_text(c), F.try_cast(_as_decimal(c), T.DecimalType(18, 6)))
+    return F.when(is_numeric_text(c), _as_decimal(c).try_cast(T.DecimalType(18, 6)))
 
 
 def clamp_0_100(c: Column) -> Column:

@@ -47,7 +47,7 @@ def like_contains(pattern: Column) -> Column:
 
 def ilike_contains(value: Column, phrase: Column) -> Column:
     """Case-insensitive containment with wildcards; NULL value never matches."""
-    return F.coalesce(value.ilike(like_contains(phrase)), F.lit(False))
+    return F.coalesce(F.ilike(value, like_contains(phrase)), F.lit(False))
 
 
 def equals_ci(a: Column, b: Column) -> Column:
