@@ -79,3 +79,17 @@ def rate_or_null(c: Column) -> Column:
 def clamp_0_100(c: Column) -> Column:
     """Force a value into 0..100, keeping NULL as NULL (``least`` alone would give 100)."""
     return F.when(c.isNotNull(), F.greatest(F.lit(0), F.least(F.lit(100), c)))
+
+
+_LEADING_NUM_RE = r"^[ \t\n\r\x0B\f]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+
+
+def leading_number(c: Column, scale: int = 2) -> Column:
+    """Decimal value of text the way a bare float cast reads it.
+
+    The leading number of the text (sign, digits, fraction, exponent); 0 when
+    the text has none or is NULL.  Rounded half up to ``scale`` decimals.
+    """
+    text = F.regexp_extract(c, _LEADING_NUM_RE, 1)
+    value = F.when(text != "", text).try_cast(T.DecimalType(38, 10))
+    return F.coalesce(value, F.lit(0)).cast(T.DecimalType(18, scale))
