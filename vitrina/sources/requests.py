@@ -93,8 +93,8 @@ def json_nonempty_object(v: Column) -> Column:
 def json_nonempty_container(v: Column) -> Column:
     """True for a JSON object with members or a list with elements."""
     s = F.schema_of_variant(v)
-    return F.coalesce((s.startswith("OBJECT") & (s != "OBJECT<>")) | (s.startswith("ARRAY") & (F.expr("true"))
-                      & (F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0)) > 0)),
+    n_items = F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0))
+    return F.coalesce((s.startswith("OBJECT") & (s != "OBJECT<>")) | (s.startswith("ARRAY") & (n_items > 0)),
                       F.lit(False))
 
 
