@@ -45,9 +45,20 @@ def like_contains(pattern: Column) -> Column:
     return F.concat(F.lit("%"), literal_backslash, F.lit("%"))
 
 
+def has_wildcard(phrase: Column) -> Column:
+    return F.coalesce(phrase.contains("%") | phrase.contains("_"), F.lit(False))
+
+
 def ilike_contains(value: Column, phrase: Column) -> Column:
-    """Case-insensitive containment with wildcards; NULL value never matches."""
-    return F.coalesce(F.ilike(value, like_contains(phrase)), F.lit(False))
+    """Case-insensitive containment with wildcards; NULL value never matches.
+
+    A phrase without ``%`` or ``_`` is a plain substring test on lower-cased
+    text; only phrases with wildcards go through LIKE, whose pattern is
+    compiled per distinct phrase.
+    """
+    plain = F.instr(F.lower(value), F.lower(phrase)) > 0
+    return F.coalesce(F.when(has_wildcard(phrase), F.ilike(value, like_contains(phrase))).otherwise(plain),
+                      F.lit(False))
 
 
 def equals_ci(a: Column, b: Column) -> Column:

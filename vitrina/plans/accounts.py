@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.ids import assign_ids, max_id, with_base
-from vitrina.sources.requests import (form_pairs, is_json_object, json_present, json_text, pair_value, parse_body,
+from vitrina.sources.requests import (is_json_object, json_present, json_text, param, parse_body,
                                       write_requests_for)
 from vitrina.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def new_accounts(sign_in_rows: DataFrame) -> DataFrame:
 
 def verifications(read_requests: DataFrame, usuarios: DataFrame) -> DataFrame:
     reqs = read_requests.where(F.col("endpoint") == VERIFY_ENDPOINT)
-    r = reqs.select("request_id", pair_value(form_pairs(F.col("query_string")), "token").alias("token"))
+    r = reqs.select("request_id", param(F.col("query_string"), "token").alias("token"))
     holders = (usuarios.where(F.col("token_verificacion").isNotNull())
                .groupBy(F.lower("token_verificacion").alias("_tok")).agg(F.min("id").alias("usuario_id")))
     j = r.join(holders, F.lower(F.col("token")) == holders["_tok"], "left")

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import leading_int
 from vitrina.plans.catalog import primary_image
-from vitrina.sources.requests import form_pairs, pair_value
+from vitrina.sources.requests import param
 from vitrina.sources.tables import read_table
 
 SALES_ENDPOINT = "api/ventas/index.php"
 PRODUCT_ENDPOINT = "api/productos/index.php"
 
 
-def _id_param(pairs):
-    text = pair_value(pairs, "id")
+def _id_param(encoded):
+    text = param(encoded, "id")
     return F.when(text.isNotNull(), leading_int(text)).otherwise(F.lit(0)).cast("bigint")
 
 
 def sale_lookups(read_requests: DataFrame, ventas: DataFrame, venta_items: DataFrame,
                  productos: DataFrame) -> DataFrame:
-    r = read_requests.where(F.col("endpoint") == SALES_ENDPOINT).withColumn("_p", form_pairs(F.col("query_string")))
-    r = r.where(F.coalesce(pair_value(F.col("_p"), "accion") == "ver", F.lit(False)))
-    r = r.select("request_id", _id_param(F.col("_p")).alias("venta_id"))
+    r = read_requests.where(F.col("endpoint") == SALES_ENDPOINT)
+    r = r.where(F.coalesce(param(F.col("query_string"), "accion") == "ver", F.lit(False)))
+    r = r.select("request_id", _id_param(F.col("query_string")).alias("venta_id"))
     visible = (venta_items.join(productos.select(F.col("id").alias("producto_id")), "producto_id", "left_semi")
                .groupBy("venta_id").agg(F.count(F.lit(1)).alias("_n")))
     sales = ventas.select(F.col("id").alias("venta_id"), F.lit(True).alias("_found"), "total")
@@ -36,7 +36,7 @@ def sale_lookups(read_requests: DataFrame, ventas: DataFrame, venta_items: DataF
 
 def product_lookups(read_requests: DataFrame, productos: DataFrame, imagenes: DataFrame) -> DataFrame:
     r = read_requests.where(F.col("endpoint") == PRODUCT_ENDPOINT)
-    r = r.select("request_id", _id_param(form_pairs(F.col("query_string"))).alias("producto_id"))
+    r = r.select("request_id", _id_param(F.col("query_string")).alias("producto_id"))
     units = productos.select(F.col("id").alias("producto_id"), F.lit(True).alias("_found"))
     counts = imagenes.groupBy("producto_id").agg(F.count(F.lit(1)).alias("_n"))
     first = primary_image(imagenes).select("producto_id", "imagen_url")

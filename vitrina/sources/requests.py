@@ -45,13 +45,23 @@ def pair_map(pairs: Column, keys: list[str]) -> Column:
         lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["k"]), F.create_map(e["k"], e["v"])))
 
 
+def param(encoded: Column, name: str) -> Column:
+    """Decoded value of the last ``name=`` pair of url-encoded text; NULL when absent.
+
+    One regular expression per parameter (compiled once, run in generated
+    code): the greedy prefix makes the match land on the key's last
+    occurrence; a key without ``=`` has the empty value.
+    """
+    import re
+    pattern = r"^(?:.*&)?" + re.escape(name) + r"(=[^&]*)?(?:&.*)?$"
+    present = F.coalesce(encoded.rlike("(?s)" + pattern), F.lit(False))
+    raw = F.regexp_replace(F.regexp_extract(encoded, "(?s)" + pattern, 1), "^=", "")
+    return F.when(present, _decode(raw))
+
+
 def with_query_params(df: DataFrame, names: list[str], source: str = "query_string") -> DataFrame:
-    """Add one column per url-encoded parameter of ``source`` (NULL when absent)."""
-    tmp = "_pairs"
-    out = df.withColumn(tmp, form_pairs(F.col(source)))
-    for n in names:
-        out = out.withColumn(f"p_{n}", pair_value(F.col(tmp), n))
-    return out.drop(tmp)
+    """Add one column ``p_<name>`` per url-encoded parameter of ``source`` (NULL when absent)."""
+    return df.select("*", *[param(F.col(source), n).alias(f"p_{n}") for n in names])
 
 
 # ---------------------------------------------------------------- JSON bodies
