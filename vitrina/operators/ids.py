@@ -38,4 +38,5 @@ def max_id(df: DataFrame, col: str = "id") -> DataFrame:
 
 def with_base(df: DataFrame, base_row: DataFrame) -> DataFrame:
     """Attach the one-row ``_max_id`` to every row (a broadcast of a single row)."""
-    return df.join(F.broadcast(base_row), how="cross")
+    one = base_row.withColumn("_one", F.lit(0))
+    return df.withColumn("_one", F.lit(0)).join(F.broadcast(one), "_one").drop("_one")

@@ -199,8 +199,8 @@ def product_documents(productos: DataFrame, imagenes: DataFrame) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Write one JSON object per line per unit (text files, UTF-8)."""
-    documents.select("doc").write.mode("overwrite").text(path)
+    """Write one JSON object per line per unit (text files, UTF-8) into a new folder ``path``."""
+    documents.select("doc").write.text(path)
 
 
 # ---------------------------------------------------------------- jobs

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.plans.images import register_uploads
-from vitrina.plans.posting import COMPLETE_MARKER, publish_batch
+from vitrina.plans.posting import complete_attempt, publish_batch
 from vitrina.plans.product_changes import delete_requests, intake, new_units
 from vitrina.plans.product_edits import apply_patches, edit_outcomes, edit_requests
 from vitrina.plans.product_requests import PRODUCT_ENDPOINT
@@ -35,12 +35,13 @@ OUTCOME_SCHEMA = "request_id bigint, kind string, outcome string"
 
 
 def _batches(out_dir: str, before: int) -> list[tuple[int, str]]:
+    """(batch id, complete attempt folder) of the published batches below ``before``."""
     found = []
-    for marker in glob.glob(os.path.join(out_dir, "batch=*", COMPLETE_MARKER)):
-        folder = os.path.dirname(marker)
+    for folder in glob.glob(os.path.join(out_dir, "batch=*")):
         bid = int(folder.rsplit("=", 1)[1])
-        if bid < before:
-            found.append((bid, folder))
+        attempt = complete_attempt(folder)
+        if bid < before and attempt is not None:
+            found.append((bid, attempt))
     return sorted(found)
 
 

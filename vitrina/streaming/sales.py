@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans.posting import COMPLETE_MARKER, post_sales, posting_outputs, publish_batch
+from vitrina.plans.posting import complete_attempt, post_sales, posting_outputs, publish_batch
 from vitrina.plans.sale_requests import SALE_ENDPOINT
 from vitrina.sources.schemas import PRODUCTOS, VENTAS, WRITE_REQUESTS
 from vitrina.sources.tables import read_table
@@ -29,12 +29,14 @@ RESULT_SCHEMA = ("request_id bigint, accepted boolean, reason string, venta_id b
 
 
 def _done_batches(out_dir: str, before: int) -> list[str]:
+    """One complete attempt folder per published batch with an id below ``before``."""
     found = []
-    for marker in glob.glob(os.path.join(out_dir, "batch=*", COMPLETE_MARKER)):
-        folder = os.path.dirname(marker)
-        if int(folder.rsplit("=", 1)[1]) < before:
-            found.append(folder)
-    return sorted(found)
+    for folder in glob.glob(os.path.join(out_dir, "batch=*")):
+        bid = int(folder.rsplit("=", 1)[1])
+        attempt = complete_attempt(folder)
+        if bid < before and attempt is not None:
+            found.append((bid, attempt))
+    return [a for _, a in sorted(found)]
 
 
 def _read_outputs(spark: SparkSession, folders: list[str], name: str, schema) -> DataFrame:
