@@ -133,3 +133,16 @@ def google_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail verification links applied: the account holding each token, if any."""
     return verifications(read_table(spark, data_dir, "read_requests"), read_table(spark, data_dir, "usuarios"))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+ACCOUNT_VERIFICATION_SQL = (
+    "WITH r AS (SELECT request_id, CASE WHEN regexp_matches(coalesce(query_string, ''), "
+    "'^(?:.*&)?token(=[^&]*)?(?:&.*)?$') THEN url_decode(replace(regexp_replace(regexp_extract(query_string, "
+    "'^(?:.*&)?token(=[^&]*)?(?:&.*)?$', 1), '^=', ''), '+', ' ')) END AS token FROM read_requests "
+    "WHERE endpoint = 'auth/verificar.php'), "
+    "h AS (SELECT lower(token_verificacion) AS tok, min(id) AS usuario_id FROM usuarios "
+    "WHERE token_verificacion IS NOT NULL GROUP BY 1) "
+    "SELECT r.request_id, h.usuario_id, h.usuario_id IS NOT NULL AS verified FROM r LEFT JOIN h ON h.tok = lower(r.token)"
+)

@@ -57,3 +57,40 @@ def product_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged single-product request: found, image count and first image."""
     return product_lookups(*[read_table(spark, data_dir, n) for n in ("read_requests", "productos",
                                                                       "productos_imagenes")])
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+def _duck_param(name: str) -> str:
+    """DuckDB text of the last ``name`` parameter's decoded value (NULL when absent)."""
+    present = f"regexp_matches(coalesce(query_string, ''), '^(?:.*&)?{name}(=[^&]*)?(?:&.*)?$')"
+    raw = f"regexp_replace(regexp_extract(query_string, '^(?:.*&)?{name}(=[^&]*)?(?:&.*)?$', 1), '^=', '')"
+    return f"CASE WHEN {present} THEN url_decode(replace({raw}, '+', ' ')) END"
+
+
+def _duck_int(text: str) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({text}, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0)"
+
+
+PRODUCT_LOOKUP_REQUESTS_SQL = (
+    "WITH p AS (SELECT request_id, CAST(CASE WHEN " + _duck_param("id") + " IS NULL THEN 0 ELSE "
+    + _duck_int(_duck_param("id")) + " END AS BIGINT) AS producto_id FROM read_requests "
+    "WHERE endpoint = 'api/productos/index.php') "
+    "SELECT p.request_id, p.producto_id, (u.id IS NOT NULL AND p.producto_id > 0) AS found, "
+    "CAST(CASE WHEN u.id IS NOT NULL AND p.producto_id > 0 THEN (SELECT count(*) FROM productos_imagenes i "
+    "WHERE i.producto_id = p.producto_id) ELSE 0 END AS INTEGER) AS n_images, "
+    "CASE WHEN u.id IS NOT NULL AND p.producto_id > 0 THEN (SELECT i.url FROM productos_imagenes i "
+    "WHERE i.producto_id = p.producto_id ORDER BY i.es_principal DESC NULLS LAST, i.id LIMIT 1) END AS imagen_url "
+    "FROM p LEFT JOIN productos u ON u.id = p.producto_id"
+)
+
+SALE_LOOKUP_REQUESTS_SQL = (
+    "WITH p AS (SELECT request_id, CAST(CASE WHEN " + _duck_param("id") + " IS NULL THEN 0 ELSE "
+    + _duck_int(_duck_param("id")) + " END AS BIGINT) AS venta_id FROM read_requests "
+    "WHERE endpoint = 'api/ventas/index.php' AND " + _duck_param("accion") + " = 'ver') "
+    "SELECT p.request_id, p.venta_id, (v.id IS NOT NULL AND p.venta_id > 0) AS found, "
+    "CASE WHEN v.id IS NOT NULL AND p.venta_id > 0 THEN CAST((SELECT count(*) FROM venta_items i "
+    "JOIN productos u ON u.id = i.producto_id WHERE i.venta_id = p.venta_id) AS BIGINT) END AS n_lines, "
+    "CASE WHEN v.id IS NOT NULL AND p.venta_id > 0 THEN v.total END AS total "
+    "FROM p LEFT JOIN ventas v ON v.id = p.venta_id"
+)
