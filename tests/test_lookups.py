@@ -13,3 +13,11 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_lookups_match_duckdb(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("login_account_status", accounts.login_account_status, accounts.LOGIN_ACCOUNT_STATUS_SQL),
+    ("user_role_update", accounts.user_role_update, accounts.USER_ROLE_UPDATE_SQL),
+], ids=["login_account_status", "user_role_update"])
+def test_accounts_match_duckdb(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

@@ -146,3 +146,34 @@ ACCOUNT_VERIFICATION_SQL = (
     "WHERE token_verificacion IS NOT NULL GROUP BY 1) "
     "SELECT r.request_id, h.usuario_id, h.usuario_id IS NOT NULL AS verified FROM r LEFT JOIN h ON h.tok = lower(r.token)"
 )
+
+_DUCK_FIRST_ACCOUNT = (
+    "a AS (SELECT lower(correo) AS addr, id, nombre, rol, verificado FROM usuarios WHERE correo IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY lower(correo) ORDER BY id) = 1)"
+)
+
+LOGIN_ACCOUNT_STATUS_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+    "WHERE metodo = 'POST' AND endpoint = 'auth/login.php'), "
+    "c AS (SELECT request_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' "
+    "THEN json_extract_string(body, '$.correo') END AS correo FROM r), " + _DUCK_FIRST_ACCOUNT + " "
+    "SELECT c.request_id, CASE WHEN coalesce(c.correo, '') = '' THEN 'missing' WHEN a.id IS NULL THEN 'unknown' "
+    "WHEN coalesce(a.verificado, 0) = 0 THEN 'unverified' ELSE 'verified' END AS status, "
+    "CASE WHEN coalesce(c.correo, '') <> '' THEN a.id END AS usuario_id, "
+    "CASE WHEN coalesce(c.correo, '') <> '' THEN a.nombre END AS nombre, "
+    "CASE WHEN coalesce(c.correo, '') <> '' THEN a.rol END AS rol "
+    "FROM c LEFT JOIN a ON a.addr = lower(c.correo)"
+)
+
+USER_ROLE_UPDATE_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+    "WHERE metodo = 'POST' AND endpoint = 'api/usuarios/actualizar_rol.php'), "
+    "ok AS (SELECT request_id, TRY_CAST(nullif(regexp_extract(json_extract_string(body, '$.id_usuario'), "
+    "'^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS id_usuario, json_extract_string(body, '$.rol') AS rol FROM r "
+    "WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.id_usuario') IS NOT NULL "
+    "AND json_extract_string(body, '$.rol') IN ('user', 'admin')), "
+    "last AS (SELECT id_usuario AS id, rol, request_id FROM ok "
+    "QUALIFY row_number() OVER (PARTITION BY id_usuario ORDER BY request_id DESC) = 1) "
+    "SELECT u.id, coalesce(l.rol, u.rol) AS rol, l.request_id AS last_request_id, "
+    "coalesce(l.rol, u.rol) IS DISTINCT FROM u.rol AS changed FROM usuarios u LEFT JOIN last l ON l.id = u.id"
+)
