@@ -21,3 +21,7 @@ def test_lookups_match_duckdb(spark, sf001, name, job, sql):
 ], ids=["login_account_status", "user_role_update"])
 def test_accounts_match_duckdb(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_sign_in_matches_duckdb(spark, sf001):
+    assert_same(accounts.google_sign_in(spark, sf001), sf001, accounts.GOOGLE_SIGN_IN_SQL)

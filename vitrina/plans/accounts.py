@@ -177,3 +177,19 @@ USER_ROLE_UPDATE_SQL = (
     "SELECT u.id, coalesce(l.rol, u.rol) AS rol, l.request_id AS last_request_id, "
     "coalesce(l.rol, u.rol) IS DISTINCT FROM u.rol AS changed FROM usuarios u LEFT JOIN last l ON l.id = u.id"
 )
+
+GOOGLE_SIGN_IN_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+    "WHERE metodo = 'POST' AND endpoint = 'api/usuarios/google-login.php'), "
+    "s AS (SELECT request_id, lower(json_extract_string(body, '$.correo')) AS addr FROM r "
+    "WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.nombre') IS NOT NULL "
+    "AND json_extract_string(body, '$.correo') IS NOT NULL), " + _DUCK_FIRST_ACCOUNT + ", "
+    "j AS (SELECT s.request_id, s.addr, a.id AS stored_id FROM s LEFT JOIN a ON a.addr = s.addr), "
+    "n AS (SELECT addr, min(request_id) AS first_req FROM j WHERE stored_id IS NULL GROUP BY addr), "
+    "ids AS (SELECT addr, first_req, (SELECT coalesce(max(id), 0) FROM usuarios) "
+    "+ row_number() OVER (ORDER BY first_req) AS new_id FROM n) "
+    "SELECT j.request_id, CASE WHEN j.stored_id IS NULL AND j.request_id = ids.first_req THEN NULL "
+    "ELSE coalesce(j.stored_id, ids.new_id) END AS matched_id, "
+    "(j.stored_id IS NULL AND j.request_id = ids.first_req) AS created, "
+    "CAST(coalesce(j.stored_id, ids.new_id) AS BIGINT) AS usuario_id FROM j LEFT JOIN ids ON ids.addr = j.addr"
+)
