@@ -25,3 +25,9 @@ def test_accounts_match_duckdb(spark, sf001, name, job, sql):
 
 def test_sign_in_matches_duckdb(spark, sf001):
     assert_same(accounts.google_sign_in(spark, sf001), sf001, accounts.GOOGLE_SIGN_IN_SQL)
+
+
+def test_intake_validation_matches_duckdb(spark, sf001):
+    from vitrina.plans import product_requests
+    assert_same(product_requests.product_validate_intake(spark, sf001), sf001,
+                product_requests.PRODUCT_VALIDATE_INTAKE_SQL)

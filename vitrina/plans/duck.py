@@ -25,3 +25,21 @@ def compact_sql(x: str) -> str:
         f"WHEN {x} >= 1000 THEN {scaled(100_000, 'K')} "
         f"ELSE format('{{:,}}', CAST({units} AS BIGINT)) END"
     )
+
+
+def param_sql(name: str, source: str = "query_string") -> str:
+    """DuckDB text of the last ``name`` pair's decoded value in url-encoded ``source`` (NULL when absent)."""
+    pattern = f"^(?:.*&)?{name}(=[^&]*)?(?:&.*)?$"
+    present = f"regexp_matches(coalesce({source}, ''), '{pattern}')"
+    raw = f"regexp_replace(regexp_extract({source}, '{pattern}', 1), '^=', '')"
+    return f"(CASE WHEN {present} THEN url_decode(replace({raw}, '+', ' ')) END)"
+
+
+def leading_int_sql(text: str) -> str:
+    """DuckDB text of the leading integer of ``text`` (0 when none)."""
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({text}, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0)"
+
+
+def trim_sql(text: str) -> str:
+    """DuckDB text of ``text`` trimmed of spaces, tabs, line breaks and vertical tabs."""
+    return f"regexp_replace({text}, '^[ \\t\\n\\r\\x0B]+|[ \\t\\n\\r\\x0B]+$', '', 'g')"
