@@ -31,3 +31,9 @@ def test_intake_validation_matches_duckdb(spark, sf001):
     from vitrina.plans import product_requests
     assert_same(product_requests.product_validate_intake(spark, sf001), sf001,
                 product_requests.PRODUCT_VALIDATE_INTAKE_SQL)
+
+
+def test_strict_validation_matches_duckdb(spark, sf001):
+    from vitrina.plans import product_requests
+    assert_same(product_requests.product_validate_strict(spark, sf001), sf001,
+                product_requests.PRODUCT_VALIDATE_STRICT_SQL)
