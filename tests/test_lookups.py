@@ -37,3 +37,8 @@ def test_strict_validation_matches_duckdb(spark, sf001):
     from vitrina.plans import product_requests
     assert_same(product_requests.product_validate_strict(spark, sf001), sf001,
                 product_requests.PRODUCT_VALIDATE_STRICT_SQL)
+
+
+def test_deletes_match_duckdb(spark, sf001):
+    from vitrina.plans import product_changes
+    assert_same(product_changes.product_delete(spark, sf001), sf001, product_changes.PRODUCT_DELETE_SQL)
