@@ -42,3 +42,8 @@ def test_strict_validation_matches_duckdb(spark, sf001):
 def test_deletes_match_duckdb(spark, sf001):
     from vitrina.plans import product_changes
     assert_same(product_changes.product_delete(spark, sf001), sf001, product_changes.PRODUCT_DELETE_SQL)
+
+
+def test_sale_totals_match_duckdb(spark, sf001):
+    from vitrina.plans import sale_requests
+    assert_same(sale_requests.sale_request_totals(spark, sf001), sf001, sale_requests.SALE_REQUEST_TOTALS_SQL)

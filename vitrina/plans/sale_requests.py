@@ -261,3 +261,32 @@ def buyer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_in_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit each trade-in would add and whether its IMEI is already stored."""
     return trade_in_checks(read_table(spark, data_dir, "write_requests"), read_table(spark, data_dir, "productos"))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+def _duck_money(text: str) -> str:
+    """DuckDB text of a money value read like a float cast: leading number, 0 when none, half up to cents."""
+    num = f"nullif(regexp_extract({text}, '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1), '')"
+    return f"CAST(coalesce(TRY_CAST({num} AS DECIMAL(38,10)), 0) AS DECIMAL(18,2))"
+
+
+def _member(doc: str, path: str) -> str:
+    return f"coalesce(json_extract_string({doc}, '{path}'), '0')"
+
+
+SALE_REQUEST_TOTALS_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+    "WHERE metodo = 'POST' AND endpoint = 'api/ventas/index.php'), "
+    "c AS (SELECT request_id, body FROM r WHERE json_valid(body) AND json_type(body) = 'OBJECT' "
+    "AND json_extract_string(body, '$.accion') = 'crear' AND json_type(body, '$.items') = 'ARRAY' "
+    "AND json_array_length(body, '$.items') > 0), "
+    "it AS (SELECT request_id, unnest(json_extract(body, '$.items[*]')) AS item FROM c), "
+    "s AS (SELECT request_id, CAST(count(*) AS INTEGER) AS n_items, "
+    f"CAST(sum({_duck_money(_member('item', '$.precio_unit'))}) AS DECIMAL(18,2)) AS subtotal "
+    "FROM it GROUP BY request_id) "
+    "SELECT s.request_id, s.n_items, s.subtotal, "
+    f"{_duck_money(_member('c.body', '$.descuento'))} AS descuento, "
+    f"{_duck_money(_member('c.body', '$.impuestos'))} AS impuestos, "
+    "CAST(greatest(0, s.subtotal - descuento + impuestos) AS DECIMAL(18,2)) AS total FROM s JOIN c USING (request_id)"
+)
