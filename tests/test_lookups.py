@@ -47,3 +47,9 @@ def test_deletes_match_duckdb(spark, sf001):
 def test_sale_totals_match_duckdb(spark, sf001):
     from vitrina.plans import sale_requests
     assert_same(sale_requests.sale_request_totals(spark, sf001), sf001, sale_requests.SALE_REQUEST_TOTALS_SQL)
+
+
+def test_availability_matches_duckdb(spark, sf001):
+    from vitrina.plans import sale_requests
+    assert_same(sale_requests.sale_request_availability(spark, sf001), sf001,
+                sale_requests.SALE_REQUEST_AVAILABILITY_SQL)

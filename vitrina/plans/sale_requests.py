@@ -290,3 +290,18 @@ SALE_REQUEST_TOTALS_SQL = (
     f"{_duck_money(_member('c.body', '$.impuestos'))} AS impuestos, "
     "CAST(greatest(0, s.subtotal - descuento + impuestos) AS DECIMAL(18,2)) AS total FROM s JOIN c USING (request_id)"
 )
+
+SALE_REQUEST_AVAILABILITY_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+    "WHERE metodo = 'POST' AND endpoint = 'api/ventas/index.php'), "
+    "c AS (SELECT request_id, CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN json_extract(body, '$.items[*]') "
+    "ELSE [] END AS items FROM r WHERE json_valid(body) AND json_type(body) = 'OBJECT' "
+    "AND json_extract_string(body, '$.accion') = 'crear'), "
+    "l AS (SELECT request_id, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM c), "
+    "p AS (SELECT request_id, CAST(pos AS INTEGER) AS pos, CASE WHEN json_extract_string(item, '$.producto_id') "
+    "IS NOT NULL THEN coalesce(TRY_CAST(nullif(regexp_extract(json_extract_string(item, '$.producto_id'), "
+    "'^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0) END AS producto_id FROM l) "
+    "SELECT p.request_id, p.pos, p.producto_id, CASE WHEN u.id IS NULL OR coalesce(p.producto_id, 0) <= 0 "
+    "THEN 'missing' WHEN u.status_stock = 'disponible' THEN 'sellable' ELSE 'unavailable' END AS estado_item "
+    "FROM p LEFT JOIN productos u ON u.id = p.producto_id"
+)
