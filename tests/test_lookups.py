@@ -53,3 +53,9 @@ def test_availability_matches_duckdb(spark, sf001):
     from vitrina.plans import sale_requests
     assert_same(sale_requests.sale_request_availability(spark, sf001), sf001,
                 sale_requests.SALE_REQUEST_AVAILABILITY_SQL)
+
+
+def test_customer_match_matches_duckdb(spark, sf001):
+    from vitrina.plans import sale_requests
+    assert_same(sale_requests.sale_request_customer_match(spark, sf001), sf001,
+                sale_requests.SALE_REQUEST_CUSTOMER_MATCH_SQL)

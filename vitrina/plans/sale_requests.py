@@ -17,6 +17,7 @@ from vitrina.functions.money import payment_reference, payment_to_usd
 from vitrina.functions.numbers import clamp_0_100, leading_int, leading_number
 from vitrina.functions.text import falsy_text, trim_ws, trimmed_or_null
 from vitrina.plans.catalog import unit_imeis
+from vitrina.plans.duck import trim_sql
 from vitrina.sources.requests import (is_json_object, json_member, json_nonempty_object, json_present, json_text,
                                       parse_body, write_requests_for)
 from vitrina.sources.tables import read_table
@@ -305,3 +306,27 @@ SALE_REQUEST_AVAILABILITY_SQL = (
     "THEN 'missing' WHEN u.status_stock = 'disponible' THEN 'sellable' ELSE 'unavailable' END AS estado_item "
     "FROM p LEFT JOIN productos u ON u.id = p.producto_id"
 )
+
+
+def _customer_match_sql() -> str:
+    def field(name):
+        member = "json_extract_string(body, '$.cliente." + name + "')"
+        return f"nullif({trim_sql(member)}, '')"
+
+    keys = "".join(
+        f", k_{col} AS (SELECT lower({col}) AS k, min(id) AS id FROM clientes WHERE {col} IS NOT NULL GROUP BY 1)"
+        for col in ("dni_cuit", "email", "telefono"))
+    return (
+        "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+        "WHERE metodo = 'POST' AND endpoint = 'api/ventas/index.php'), "
+        "b AS (SELECT request_id, " + field("documento") + " AS doc, " + field("email") + " AS email, "
+        + field("telefono") + " AS tel FROM r WHERE json_valid(body) AND json_type(body) = 'OBJECT' "
+        "AND json_extract_string(body, '$.accion') = 'crear' AND json_type(body, '$.cliente') = 'OBJECT' "
+        "AND json_extract(body, '$.cliente') <> '{}'::JSON)" + keys + " "
+        "SELECT b.request_id, coalesce(d.id, e.id, t.id) AS cliente_id, CASE WHEN d.id IS NOT NULL THEN 'dni_cuit' "
+        "WHEN e.id IS NOT NULL THEN 'email' WHEN t.id IS NOT NULL THEN 'telefono' END AS matched_on FROM b "
+        "LEFT JOIN k_dni_cuit d ON d.k = lower(b.doc) LEFT JOIN k_email e ON e.k = lower(b.email) "
+        "LEFT JOIN k_telefono t ON t.k = lower(b.tel)")
+
+
+SALE_REQUEST_CUSTOMER_MATCH_SQL = _customer_match_sql()
