@@ -59,3 +59,8 @@ def test_customer_match_matches_duckdb(spark, sf001):
     from vitrina.plans import sale_requests
     assert_same(sale_requests.sale_request_customer_match(spark, sf001), sf001,
                 sale_requests.SALE_REQUEST_CUSTOMER_MATCH_SQL)
+
+
+def test_trade_in_check_matches_duckdb(spark, sf001):
+    from vitrina.plans import sale_requests
+    assert_same(sale_requests.trade_in_intake_check(spark, sf001), sf001, sale_requests.TRADE_IN_INTAKE_CHECK_SQL)

@@ -330,3 +330,39 @@ def _customer_match_sql() -> str:
 
 
 SALE_REQUEST_CUSTOMER_MATCH_SQL = _customer_match_sql()
+
+
+def _trade_in_sql() -> str:
+    def text(name):
+        return "json_extract_string(body, '$.trade_in." + name + "')"
+
+    def trimmed(name):
+        return f"nullif({trim_sql(text(name))}, '')"
+
+    def imei(name):
+        return f"CASE WHEN coalesce({trim_sql(text(name))}, '') NOT IN ('', '0') THEN {trim_sql(text(name))} END"
+
+    def lead(t):
+        return f"coalesce(TRY_CAST(nullif(regexp_extract({t}, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0)"
+
+    alm = f"CASE WHEN {text('almacenamiento_gb')} IS NOT NULL THEN {lead(text('almacenamiento_gb'))} END"
+    bat = (f"CASE WHEN {text('bateria_salud')} IS NOT NULL AND {text('bateria_salud')} <> '' "
+           f"THEN greatest(0, least(100, {lead(text('bateria_salud'))})) END")
+    return (
+        "WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM write_requests "
+        "WHERE metodo = 'POST' AND endpoint = 'api/ventas/index.php'), "
+        "t AS (SELECT request_id, " + trimmed("modelo") + " AS modelo, CAST(nullif(" + alm + ", 0) AS INTEGER) "
+        "AS almacenamiento_gb, " + trimmed("color") + " AS color, CASE WHEN coalesce(" + text("condicion")
+        + ", '') <> '' THEN " + text("condicion") + " ELSE 'usado' END AS estado, CAST(" + bat
+        + " AS INTEGER) AS bateria_salud, " + _duck_money(_member("body", "$.trade_in.valor_toma")) + " AS costo, "
+        + imei("imei_1") + " AS imei_1, " + imei("imei_2") + " AS imei_2, " + trimmed("notas") + " AS notas "
+        "FROM r WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.accion') = "
+        "'crear' AND json_type(body, '$.trade_in') = 'OBJECT' AND json_extract(body, '$.trade_in') <> '{}'::JSON), "
+        "s AS (SELECT DISTINCT imei FROM (SELECT imei_1 AS imei FROM productos UNION ALL SELECT imei_2 FROM productos) "
+        "WHERE imei IS NOT NULL AND imei <> '') "
+        "SELECT request_id, (modelo IS NOT NULL OR costo > 0 OR imei_1 IS NOT NULL OR imei_2 IS NOT NULL) AS qualifies, "
+        "modelo, almacenamiento_gb, color, estado, bateria_salud, costo, imei_1, imei_2, notas, "
+        "(imei_1 IN (SELECT imei FROM s) OR imei_2 IN (SELECT imei FROM s)) IS TRUE AS imei_conflict FROM t")
+
+
+TRADE_IN_INTAKE_CHECK_SQL = _trade_in_sql()
