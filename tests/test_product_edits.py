@@ -62,6 +62,7 @@ def test_edits_and_deletes_match_sequential_model(spark, data_root, folder):
 
 
 def _put(rid, unit, patch):
+    # An edit request made up for the test.
     return (rid, T0 + dt.timedelta(minutes=rid), T0, 5, "PUT", "api/productos/index.php", f"id={unit}",
             "application/json", json.dumps(patch), None)
 
