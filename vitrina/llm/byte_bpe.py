@@ -15,6 +15,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -29,65 +31,104 @@ from vitrina.llm.corpus import read_table
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Encoded pieces that a Python process remembers, and texts whose pieces are encoded together.
 _REMEMBERED = 1_000_000
-_DEAD = -1
+_TEXTS_AT_ONCE = 500
 
 
 def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
-    """The ids of each piece, packed; pieces are encoded together, merge by merge."""
-    token: list[bytes] = []
-    last_of: list[int] = []  # for each place, the last place of its piece
-    starts: list[int] = []
-    for piece in pieces:
-        starts.append(len(token))
-        token += [piece[i:i + 1] for i in range(len(piece))]
-        last_of += [len(token) - 1] * len(piece)
-    after = list(range(1, len(token) + 1))
-    before = list(range(-1, len(token) - 1))
-    places: dict[int, list[int]] = {}
-    order: list[int] = []
-
-    def note(i: int) -> int | None:
-        """Index the pair that starts at place i, if the vocabulary merges it."""
-        j = after[i]
-        if j > last_of[i]:
-            return None
-        rank = ranks.get(token[i] + token[j])
-        if rank is not None:
-            if rank not in places:
-                places[rank] = []
-                heapq.heappush(order, rank)
+    """The ids of each piece, packed.  Pieces are encoded together, merge by merge; one that is a token stays whole."""
+    whole = [ranks.get(p) for p in pieces]
+    text = b"".join([p for p, r in zip(pieces, whole) if r is None])
+    token: list[bytes | None] = [text[i:i + 1] for i in range(len(text))]
+    ends = np.cumsum([len(p) for p, r in zip(pieces, whole) if r is None], dtype=np.int64).tolist()
+    # The live neighbours of each place; 0 and len(text) + 1 stand for none, so places count from 1.
+    after, before = list(range(1, len(text) + 2)), list(range(-1, len(text)))
+    token = [None, *token, None]
+    after.append(0)
+    before.append(len(text))
+    closed = set(ends)  # places after which a piece ends
+    places: defaultdict[int, list[int]] = defaultdict(list)
+    get = ranks.get
+    for i in range(1, len(text)):
+        rank = get(text[i - 1:i + 1])
+        if rank is not None and i not in closed:
             places[rank].append(i)
-        return rank
-
-    for i in range(len(token)):
-        note(i)
+    order = list(places)
+    heapq.heapify(order)
     while order:
         rank = heapq.heappop(order)
         todo = sorted(places.pop(rank))
         for k, i in enumerate(todo):
-            if token[i] is None or (j := after[i]) > last_of[i] or ranks.get(pair := token[i] + token[j]) != rank:
+            left = token[i]
+            if left is None or i in closed:
+                continue
+            j = after[i]
+            pair = left + token[j]
+            if get(pair) != rank:
                 continue  # a neighbour has taken part of this pair
             token[i], token[j] = pair, None
-            after[i] = after[j]
-            if after[j] <= last_of[i]:
-                before[after[j]] = i
-            made = [note(i)]
-            if i and last_of[i - 1] == last_of[i]:
-                made.append(note(before[i]))
-            if any(r is not None and r < rank for r in made) and k + 1 < len(todo):
-                if rank not in places:  # an earlier merge became possible and goes first
-                    places[rank] = []
+            after[i] = beyond = after[j]
+            before[beyond] = i
+            lower = False
+            if j in closed:
+                closed.add(i)
+            elif (made := get(pair + token[beyond])) is not None:
+                if made not in places:
+                    heapq.heappush(order, made)
+                places[made].append(i)
+                lower = made < rank
+            h = before[i]
+            if h > 0 and h not in closed and (made := get(token[h] + pair)) is not None:
+                if made not in places:
+                    heapq.heappush(order, made)
+                places[made].append(h)
+                lower |= made < rank
+            if lower and k + 1 < len(todo):  # an earlier merge became possible and goes first
+                if rank not in places:
                     heapq.heappush(order, rank)
                 places[rank] += todo[k + 1:]
                 break
-    ends = [*starts[1:], len(token)]
-    return [np.array([ranks[t] for t in token[s:e] if t is not None], "<u4").tobytes() for s, e in zip(starts, ends)]
+    out, start = [], 0
+    live = iter(ends)
+    for rank in whole:
+        if rank is not None:
+            out.append(rank.to_bytes(4, "little"))
+        else:
+            end = next(live)
+            ids = [ranks[t] for t in token[start + 1:end + 1] if t is not None]
+            out.append(struct.pack(f"<{len(ids)}I", *ids))
+            start = end
+    return out
+
+
+class _Codec:
+    """One rank file in one Python process, with what has been encoded there."""
+
+    def __init__(self, data: bytes, split: str):
+        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
+        self.by_id = {i: b for b, i in self.ranks.items()}
+        self.find = regex.compile(split).findall
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        out = []
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+            split = [self.find(t or "") for t in texts[at:at + _TEXTS_AT_ONCE]]
+            new = list(set().union(*split) - self.known.keys())
+            self.known.update(zip(new, encode_pieces([p.encode("utf-8", "replace") for p in new], self.ranks)))
+            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        return out
+
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.by_id.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
-def _parse_ranks(data: bytes) -> dict[bytes, int]:
-    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
+def codec(data: bytes, split: str = SPLIT) -> _Codec:
+    return _Codec(data, split)
 
 
 class ByteBpe:
@@ -101,32 +142,21 @@ class ByteBpe:
     def encode(self, text: Column) -> Column:
         """Packed ids of a text; a null text has none."""
         data, split = self.data, self.split
-        known: dict[str, bytes] = {}
 
         @pandas_udf("binary")
         def encoded(texts: pd.Series) -> pd.Series:
-            ranks, find = _parse_ranks(data), regex.compile(split).findall
-            if len(known) > _REMEMBERED:
-                known.clear()
-            out = []
-            for t in texts:
-                pieces = find(t or "")
-                new = [p for p in set(pieces) if p not in known]
-                known.update(zip(new, encode_pieces([p.encode("utf-8", "replace") for p in new], ranks)))
-                out.append(b"".join([known[p] for p in pieces]))
-            return pd.Series(out, dtype=object)
+            return pd.Series(codec(data, split).encode(texts.to_list()), dtype=object)
 
         return encoded(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for; null stays null."""
-        data = self.data
+        data, split = self.data, self.split
 
         @pandas_udf("binary")
         def decoded(packed: pd.Series) -> pd.Series:
-            by_id = {i: b for b, i in _parse_ranks(data).items()}
-            return pd.Series([None if p is None else b"".join([by_id[i] for i in np.frombuffer(p, "<u4").tolist()])
-                              for p in packed], dtype=object)
+            decode = codec(data, split).decode
+            return pd.Series([None if p is None else decode(p) for p in packed], dtype=object)
 
         return decoded(ids)
 
