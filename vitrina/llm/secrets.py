@@ -130,16 +130,16 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
 
 def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
-    """``docs`` with the secrets in its texts blanked, and the stored text length brought in line."""
+    """``docs`` with the secrets in its texts blanked; where a text changes, its stored length follows."""
     @pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
         return pd.Series([blank_secrets(t) for t in texts], dtype=object)
 
-    out = docs.withColumn(text_col, redacted(F.col(text_col)))
-    if length_col is None:
-        return out
-    kind = docs.schema[length_col].dataType
-    return out.withColumn(length_col, F.when(F.col(length_col).isNotNull(), F.length(text_col)).cast(kind))
+    out = docs.withColumn("_redacted_text", redacted(F.col(text_col)))
+    if length_col is not None:
+        new = F.length("_redacted_text").cast(docs.schema[length_col].dataType)
+        out = out.withColumn(length_col, F.when(F.col("_redacted_text") != F.col(text_col), new).otherwise(F.col(length_col)))
+    return out.withColumn(text_col, F.col("_redacted_text")).drop("_redacted_text")
 
 
 def _joined(spans: Column) -> Column:
