@@ -32,7 +32,7 @@ from vitrina.llm.corpus import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces that a Python process remembers, and texts whose pieces are encoded together.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 _TEXTS_AT_ONCE = 500
 
 
