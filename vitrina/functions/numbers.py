@@ -54,7 +54,7 @@ def leading_int(c: Column) -> Column:
     """Integer value of text the way a bare integer cast reads it.
 
     The leading integer of the text (after white space and a sign); 0 when
-    the text has none or is NULL.  ``'12abc'`` gives 12, ``'abc'`` gives 0,
+    the text has none, is NULL or is too large for the column.  ``'12abc'`` gives 12, ``'abc'`` gives 0,
     ``'12.7'`` gives 12.
     """
     digits = F.regexp_extract(c, _LEADING_INT_RE, 1)
@@ -88,8 +88,8 @@ def leading_number(c: Column, scale: int = 2) -> Column:
     """Decimal value of text the way a bare float cast reads it.
 
     The leading number of the text (sign, digits, fraction, exponent); 0 when
-    the text has none or is NULL.  Rounded half up to ``scale`` decimals.
+    the text has none, is NULL or is too large for the column.  Rounded half up to ``scale`` decimals.
     """
     text = F.regexp_extract(c, _LEADING_NUM_RE, 1)
     value = F.when(text != "", text).try_cast(T.DecimalType(38, 10))
-    return F.coalesce(value, F.lit(0)).cast(T.DecimalType(18, scale))
+    return F.coalesce(value.try_cast(T.DecimalType(18, scale)), F.lit(0).cast(T.DecimalType(18, scale)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.topk import default_blocks
+from vitrina.session import ensure_checkpoint_dir
 
 
 def assign_ids(df: DataFrame, order: list[Column], base: Column | int, name: str = "new_id") -> DataFrame:
@@ -21,7 +22,9 @@ def assign_ids(df: DataFrame, order: list[Column], base: Column | int, name: str
     stored id attached with ``with_base``).
     """
     spark = df.sparkSession
-    blocked = df.repartitionByRange(default_blocks(spark), *order).withColumn("_blk", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    # Range bounds are sampled anew on each run, so counts and ranks must read the same stored blocks.
+    blocked = df.repartitionByRange(default_blocks(spark), *order).withColumn("_blk", F.spark_partition_id()).checkpoint()
     counts = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_blk", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))

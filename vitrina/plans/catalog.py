@@ -194,7 +194,7 @@ def product_documents(productos: DataFrame, imagenes: DataFrame) -> DataFrame:
     gal = galleries(productos, imagenes)
     joined = productos.join(gal, productos["id"] == gal["producto_id"], "left")
     fields = [F.col(f"{c}") for c in productos.columns] + [F.col("imagenes"), F.col("imagen_url")]
-    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return joined.select(F.col("id").alias("producto_id"), doc.alias("doc"))
 
 

@@ -136,7 +136,7 @@ def edit_outcomes(edits: DataFrame, productos: DataFrame, deletes: DataFrame | N
 
 def _coerce(key: str, v: Column) -> Column:
     if key in INT_FIELDS:
-        return int_or_null(v).cast("int")
+        return int_or_null(v).try_cast("int")
     if key == "proveedor_id":
         return int_or_null(v)
     if key in MONEY_FIELDS:

@@ -200,10 +200,10 @@ def trade_ins(write_requests: DataFrame) -> DataFrame:
     valor = _money_member(t, "$.valor_toma")
     cols = {
         "modelo": trimmed_or_null(text("modelo")),
-        "almacenamiento_gb": F.when(alm != 0, alm).cast("int"),
+        "almacenamiento_gb": F.when(alm != 0, alm).try_cast("int"),
         "color": trimmed_or_null(text("color")),
         "estado": F.when(F.coalesce(condicion, F.lit("")) != "", condicion).otherwise(F.lit("usado")),
-        "bateria_salud": bat.cast("int"),
+        "bateria_salud": bat.try_cast("int"),
         "costo": valor,
         "imei_1": imei("imei_1"),
         "imei_2": imei("imei_2"),

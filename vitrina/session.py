@@ -39,8 +39,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as given.  A local session without one (tests, a laptop) gets a fresh
-    private folder.
+    as given; without it a cluster session is refused.  A local session (tests,
+    a laptop) gets a fresh private folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="vitrina-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

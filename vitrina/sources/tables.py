@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.sources.schemas import TABLES
 
 
+STARTS_EMPTY = ("pagos", "historial")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -16,24 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema (never inferred).
 
-    A table that exists in the schema list but not on disk (``pagos`` and
-    ``historial`` start empty) is returned as an empty DataFrame.
+    ``pagos`` and ``historial`` start without a file and are then empty; any
+    other missing table is an error, so a wrong folder can't look like no sales.
     """
     schema = TABLES[name]
     path = table_path(data_dir, name)
-    if not os.path.exists(path) and "://" not in path:
+    if name in STARTS_EMPTY and not os.path.exists(path) and "://" not in path:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
-
-
-class ShopTables:
-    """Lazy accessor for the tables of one data folder: ``ShopTables(spark, d).ventas``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)

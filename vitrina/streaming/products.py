@@ -96,7 +96,7 @@ def apply_product_batch(spark: SparkSession, batch: DataFrame, units: DataFrame,
 def start_product_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
                          available_now: bool = True):
     source = stream_source_path(data_dir, "write_requests")
-    stream = (spark.readStream.schema(WRITE_REQUESTS).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = (spark.readStream.schema(WRITE_REQUESTS).parquet(source)
               .where(F.col("endpoint") == PRODUCT_ENDPOINT).dropDuplicates(["request_id"]))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,7 @@ from vitrina.streaming.common import run_available, scratch_folder, stream_sourc
 
 
 def start_quote_history(spark: SparkSession, source: str, history: str, checkpoint: str, available_now: bool = True):
-    stream = spark.readStream.schema(QUOTE_POLLS).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(QUOTE_POLLS).parquet(source)
     rows = quotes(stream).where(F.col("source").isNotNull()).select(*[f.name for f in QUOTES.fields])
     writer = (rows.writeStream.format("parquet").option("path", history)
               .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -56,7 +56,7 @@ def current_tables(spark: SparkSession, data_dir: str, folders: list[str]) -> di
 
 def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
     source = stream_source_path(data_dir, "write_requests")
-    stream = (spark.readStream.schema(WRITE_REQUESTS).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = (spark.readStream.schema(WRITE_REQUESTS).parquet(source)
               .where((F.col("metodo") == "POST") & (F.col("endpoint") == SALE_ENDPOINT))
               .dropDuplicates(["request_id"]))
 
