@@ -148,11 +148,30 @@ def _numbered(text: list[bytes], place: dict[bytes, int], n_words: int) -> tuple
     return at[:-1], at[1:]
 
 
+def most_frequent(table: DataFrame, count_col: str, limit: int) -> DataFrame:
+    """The rows counted at least so often that no more than ``limit`` of them qualify.
+
+    Counts are tallied from the highest down, so nothing is sorted but the
+    distinct counts, and the driver sees no more than ``limit`` of those.
+    """
+    rows, least = 0, None
+    for r in table.groupBy(F.col(count_col).alias("n")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+        rows += r["rows"]
+        if rows > limit:
+            break
+        least = r["n"]
+    return table.where(F.lit(False) if least is None else F.col(count_col) >= least)
+
+
 @dataclass
 class LanguageModel:
-    """``lexicon``: (word, trained, seen, base, root) for every word of the corpus, as a stored table."""
+    """``lexicon``: (word, trained, seen, base, root) for every word of the corpus, as a stored table.
+
+    ``frequent`` lists the words that have a number in ``contexts``.
+    """
 
     lexicon: DataFrame
+    frequent: list[bytes]
     contexts: Contexts
     train_tokens: int
 
@@ -176,8 +195,10 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
 
     seats = kept(counts.withColumn("tables", seated("word", "trained")))
     all_tables = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    frequent = seats.where("trained > 0").orderBy(F.desc("trained"), "word").limit(CONTEXTS).toPandas()
-    numbers = docs.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(frequent["word"])},))
+    frequent = most_frequent(seats.where("trained > 0"), "trained", CONTEXTS).toPandas()
+    names = sorted(map(bytes, frequent["word"]))
+    frequent = frequent.set_index(frequent["word"].map(bytes)).loc[names]
+    numbers = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(names)},))
     k = len(frequent)
     pairs = kept(texts.where("not held_out").select("text").mapInPandas(_count_pairs(numbers, k), "pair bigint, n bigint")
                  .groupBy("pair").agg(F.sum("n").alias("n")))
@@ -187,7 +208,7 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
         after[r["before"]] = r["n"]
     named = pairs.where(word < k)
     ones = named.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    stored = named.orderBy(F.desc("n"), "pair").limit(MAX_PAIRS).toPandas().sort_values("pair")
+    stored = most_frequent(named, "n", MAX_PAIRS).toPandas().sort_values("pair")
     own_counts = frequent["trained"].to_numpy(float)
     contexts = train_contexts(stored["pair"].to_numpy(np.int64), stored["n"].to_numpy(np.int64), after, own_counts,
                               (estimated_discount(*ones), top), size["n"] - own_counts.sum(),
@@ -196,7 +217,7 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
     base = F.log10((F.col("trained") + 0.1) / F.lit(n + 0.1 * (v + 1)))
     fresh = (_STRENGTH + top * contexts.root_tables) / (v + 1)
     root = F.log10((F.greatest(F.col("trained") - top * F.col("tables"), F.lit(0.0)) + fresh) / (_STRENGTH + contexts.root_customers))
-    return LanguageModel(seats.select("word", "trained", "seen", base.alias("base"), root.alias("root")), contexts, n)
+    return LanguageModel(seats.select("word", "trained", "seen", base.alias("base"), root.alias("root")), names, contexts, n)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,14 +226,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     All words must be in the model's lexicon.  A null or empty text is the
     end token alone.
     """
-    # The model numbers frequent words by training count; the rest of the common words follow in any order.
-    n_words = len(model.contexts.root)
-    trained = model.lexicon.where("trained > 0").orderBy(F.desc("trained"), "word").limit(n_words).toPandas()
-    others = model.lexicon.orderBy(F.desc("seen"), "word").limit(COMMON).toPandas()
-    top = pd.concat([trained, others[~others["word"].map(bytes).isin(set(trained["word"].map(bytes)))]])
+    # Words with a number in the model come first; other common words follow in any order.
+    n_words = len(model.frequent)
+    top = most_frequent(model.lexicon, "seen", COMMON).unionByName(model.lexicon.where("trained > 0").join(
+        F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in model.frequent], "word binary")), "word", "left_semi")).toPandas()
+    top.index = top["word"].map(bytes)
+    top = top[~top.index.duplicated()]
+    top = top.loc[[*model.frequent, *top.index.difference(model.frequent)]]
     values = np.stack([(top["trained"] > 0).to_numpy(float), top["base"].to_numpy(float),
                        np.where(np.arange(len(top)) < n_words, 0.0, top["root"].to_numpy(float))], 1)
-    shared = docs.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, values, model.contexts))
+    shared = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top.index)}, values, model.contexts))
 
     @pandas_udf("struct<tokens:bigint,known:double,base:double,score:double,rare:array<bigint>,times:array<int>>")
     def looked_up(texts: pd.Series) -> pd.DataFrame:
