@@ -5,8 +5,8 @@ from vitrina.plans.sale_requests import buyers
 from vitrina.sources.tables import read_table
 
 
-def sequential_upsert(reqs, stored):
-    """Linear-scan statement of in-order matching and updating, no indexes."""
+def sequential_upsert(reqs, stored, booked=None):
+    """Linear-scan statement of in-order matching and updating, no indexes; ``booked`` takes each request's customer."""
     rows = {c["id"]: {**{f: c[f] for f in customers.FIELDS}, "origin": None} for c in stored}
     next_id = max(rows, default=0) + 1
 
@@ -23,6 +23,8 @@ def sequential_upsert(reqs, stored):
             if ids:
                 match = min(ids)
                 break
+        if booked is not None:
+            booked[r["request_id"]] = next_id if match is None else match
         if match is None:
             rows[next_id] = {"nombre": blank(r["nombre"]), "dni_cuit": doc, "telefono": tel, "email": email,
                              "direccion": blank(r["direccion"]), "origin": r["request_id"]}

@@ -26,16 +26,17 @@ from vitrina.plans.sale_requests import buyers
 from vitrina.sources.tables import read_table
 
 FIELDS = ["nombre", "dni_cuit", "telefono", "email", "direccion"]
-REPLAY_SCHEMA = ("component string, id long, origin_request_id long, nombre string, dni_cuit string, "
-                 "telefono string, email string, direccion string")
+REPLAY_SCHEMA = ("id long, turn long, origin_request_id long, nombre string, dni_cuit string, "
+                 "telefono string, email string, direccion string, requests array<long>")
 
 
 def _request_rows(buyer_rows: DataFrame) -> DataFrame:
     def blank_null(c):
         return F.when(F.col(c) != "", F.col(c))
 
+    turn = F.col("turn") if "turn" in buyer_rows.columns else F.col("request_id")
     return buyer_rows.select(
-        "request_id", *[blank_null(c).alias(c) for c in ("nombre", "documento", "telefono", "email", "direccion")])
+        "request_id", turn.alias("turn"), *[blank_null(c).alias(c) for c in ("nombre", "documento", "telefono", "email", "direccion")])
 
 
 def _key_edges(df: DataFrame, vertex: str, cols: dict[str, str]) -> DataFrame:
@@ -51,7 +52,7 @@ def _key_edges(df: DataFrame, vertex: str, cols: dict[str, str]) -> DataFrame:
 def replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sequential replay of one component: rows with kind 'c' (stored) and 'r' (request)."""
     stored = pdf[pdf["kind"] == "c"]
-    reqs = pdf[pdf["kind"] == "r"].sort_values("rid")
+    reqs = pdf[pdf["kind"] == "r"].sort_values("turn")
     state: dict = {}
     index = {"d": {}, "e": {}, "t": {}}
     key_field = {"d": "dni_cuit", "e": "email", "t": "telefono"}
@@ -70,9 +71,8 @@ def replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
     for row in stored.itertuples(index=False):
         cid = (0, int(row.cid))
         state[cid] = {f: getattr(row, f) for f in FIELDS}
-        state[cid]["origin"] = None
+        state[cid].update(origin=None, requests=[])
         add_keys(cid)
-    touched = set()
     for row in reqs.itertuples(index=False):
         match = None
         for k, val in (("d", row.documento), ("e", row.email), ("t", row.telefono)):
@@ -91,21 +91,26 @@ def replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
                     state[match][f] = val
                     if k:
                         index[k].setdefault(val.lower(), set()).add(match)
-            touched.add(match)
         else:
-            cid = (1, int(row.rid))
+            match = cid = (1, int(row.turn))
             state[cid] = {"nombre": row.nombre, "dni_cuit": row.documento, "telefono": row.telefono,
-                          "email": row.email, "direccion": row.direccion, "origin": int(row.rid)}
+                          "email": row.email, "direccion": row.direccion, "origin": int(row.rid), "requests": []}
             add_keys(cid)
-            touched.add(cid)
-    comp = pdf["component"].iloc[0]
-    out = [{"component": comp, "id": cid[1] if cid[0] == 0 else None, "origin_request_id": state[cid]["origin"],
-            **{f: state[cid][f] for f in FIELDS}} for cid in sorted(touched)]
-    return pd.DataFrame(out, columns=["component", "id", "origin_request_id", *FIELDS])
+        state[match]["requests"].append(int(row.rid))
+    out = [{"id": None if new else number, "turn": number if new else None, "origin_request_id": c["origin"],
+            "requests": c["requests"], **{f: c[f] for f in FIELDS}}
+           for (new, number), c in sorted(state.items()) if c["requests"]]
+    return pd.DataFrame(out, columns=["id", "turn", "origin_request_id", *FIELDS, "requests"])
 
 
-def upsert_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
-    """(id, origin_request_id, nombre, dni_cuit, telefono, email, direccion) of every resulting customer."""
+def changed_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
+    """Every customer that a request matched or added, as it is after all requests.
+
+    Columns: id, origin_request_id (NULL for stored customers), the fields,
+    ``requests`` (the ids of its requests) and ``created_at`` (the time of
+    the adding request).  Requests apply by ``turn`` where ``buyer_rows`` has
+    that column, else by request_id.
+    """
     reqs = _request_rows(buyer_rows)
     req_v = reqs.withColumn("_v", F.concat(F.lit("r:"), F.col("request_id").cast("string")))
     key_edges = _key_edges(req_v, "_v", {"d": "documento", "e": "email", "t": "telefono"})
@@ -119,31 +124,45 @@ def upsert_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
     members = comps.where(F.col("vertex").startswith("r:") | F.col("vertex").startswith("c:"))
     req_side = (reqs.withColumn("vertex", F.concat(F.lit("r:"), F.col("request_id").cast("string")))
                 .join(members, "vertex")
-                .select("component", F.lit("r").alias("kind"), F.col("request_id").alias("rid"),
+                .select("component", F.lit("r").alias("kind"), F.col("request_id").alias("rid"), "turn",
                         F.lit(None).cast("long").alias("cid"), "nombre", "documento", "telefono", "email",
                         "direccion", F.lit(None).cast("string").alias("dni_cuit")))
     cust_side = (cust.withColumnRenamed("_v", "vertex").join(members, "vertex")
                  .select("component", F.lit("c").alias("kind"), F.lit(None).cast("long").alias("rid"),
+                     F.lit(None).cast("long").alias("turn"),
                          F.col("id").alias("cid"), "nombre", F.lit(None).cast("string").alias("documento"),
                          "telefono", "email", "direccion", "dni_cuit"))
     replayed = req_side.unionByName(cust_side).groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
+    replayed = replayed.checkpoint()
     new_rows = replayed.where(F.col("id").isNull())
-    new_ids = assign_ids(with_base(new_rows, max_id(clientes)), [F.col("origin_request_id")], F.col("_max_id"),
-                         "new_id")
-    created = new_ids.select(F.col("new_id").alias("id"), "origin_request_id", *FIELDS)
-    changed = replayed.where(F.col("id").isNotNull()).select("id", "origin_request_id", *FIELDS)
+    new_ids = assign_ids(with_base(new_rows, max_id(clientes)), [F.col("turn")], F.col("_max_id"), "new_id")
+    times = buyer_rows.select(F.col("request_id").alias("origin_request_id"), F.col("request_ts").alias("created_at"))
+    created = (new_ids.join(times, "origin_request_id")
+               .select(F.col("new_id").alias("id"), "origin_request_id", *FIELDS, "requests", "created_at"))
+    matched = replayed.where(F.col("id").isNotNull()).select("id", "origin_request_id", *FIELDS, "requests")
+    return matched.unionByName(created, allowMissingColumns=True)
+
+
+def upsert_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
+    """(id, origin_request_id, nombre, dni_cuit, telefono, email, direccion) of every resulting customer."""
+    changed = changed_customers(buyer_rows, clientes).select("id", "origin_request_id", *FIELDS)
     untouched = clientes.join(changed.select("id"), "id", "left_anti").select(
         "id", F.lit(None).cast("long").alias("origin_request_id"), *FIELDS)
-    return untouched.unionByName(changed).unionByName(created)
+    return untouched.unionByName(changed)
 
 
-def updated_customer_table(upserted: DataFrame, clientes: DataFrame) -> DataFrame:
-    """The full customer table after the upsert; columns the requests do not touch stay as stored."""
+def changed_customer_rows(changed: DataFrame, clientes: DataFrame) -> DataFrame:
+    """``changed`` as rows of the customer table; columns that requests do not touch stay as stored."""
     others = [c for c in clientes.columns if c not in FIELDS]
-    base = clientes.select(*others)
-    new = upserted.where(F.col("origin_request_id").isNotNull()).select("id", *FIELDS)
-    kept = upserted.where(F.col("origin_request_id").isNull()).select("id", *FIELDS).join(base, "id")
-    return kept.unionByName(new, allowMissingColumns=True).select(*clientes.columns)
+    edited = changed.where(F.col("origin_request_id").isNull()).select("id", *FIELDS).join(clientes.select(*others), "id")
+    added = changed.where(F.col("origin_request_id").isNotNull()).select("id", *FIELDS, "created_at")
+    return edited.unionByName(added, allowMissingColumns=True).select(*clientes.columns)
+
+
+def updated_customer_table(changed: DataFrame, clientes: DataFrame) -> DataFrame:
+    """The whole customer table after ``changed_customers``."""
+    return clientes.join(changed.select("id"), "id", "left_anti").select(*clientes.columns).unionByName(
+        changed_customer_rows(changed, clientes))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ in request order.
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,18 +27,18 @@ from vitrina.plans.product_changes import delete_requests, intake, new_units
 from vitrina.plans.product_edits import apply_patches, edit_outcomes, edit_requests
 from vitrina.plans.product_requests import PRODUCT_ENDPOINT
 from vitrina.sources.schemas import PRODUCTOS, WRITE_REQUESTS
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import matching_paths, read_table
 from vitrina.streaming.common import run_available, scratch_folder, stream_source_path
 
 OUTCOME_SCHEMA = "request_id bigint, kind string, outcome string"
 
 
-def _batches(out_dir: str, before: int) -> list[tuple[int, str]]:
+def _batches(spark: SparkSession, out_dir: str, before: int) -> list[tuple[int, str]]:
     """(batch id, complete attempt folder) of the published batches below ``before``."""
     found = []
-    for folder in glob.glob(os.path.join(out_dir, "batch=*")):
+    for folder in matching_paths(spark, os.path.join(out_dir, "batch=*")):
         bid = int(folder.rsplit("=", 1)[1])
-        attempt = complete_attempt(folder)
+        attempt = complete_attempt(spark, folder)
         if bid < before and attempt is not None:
             found.append((bid, attempt))
     return sorted(found)
@@ -100,7 +99,7 @@ def start_product_stream(spark: SparkSession, data_dir: str, out_dir: str, check
               .where(F.col("endpoint") == PRODUCT_ENDPOINT).dropDuplicates(["request_id"]))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        done = _batches(out_dir, batch_id)
+        done = _batches(spark, out_dir, batch_id)
         seen = [os.path.join(f, "outcomes") for _, f in done]
         fresh = batch
         if seen:
@@ -121,7 +120,7 @@ def product_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_folder(spark, "products")
     out = os.path.join(run, "out")
     run_available(start_product_stream(spark, data_dir, out, os.path.join(run, "checkpoint")))
-    folders = [os.path.join(f, "outcomes") for _, f in _batches(out, 1 << 62)]
+    folders = [os.path.join(f, "outcomes") for _, f in _batches(spark, out, 1 << 62)]
     if not folders:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(*folders)

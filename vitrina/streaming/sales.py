@@ -5,35 +5,35 @@ streaming de-duplication on request_id and by an anti-join against the
 requests already posted by earlier micro-batches (a late replay included).
 Each micro-batch is posted in arrival order (received_at, then request_id)
 against the stored tables plus what earlier micro-batches changed: units
-they sold and trade-in units they added.  A batch's outputs are written
+they sold, trade-in units and customers they added, and every id they gave.  A batch's outputs are written
 under its batch id and marked complete last; a replayed batch rewrites its
 own folder, so restarts neither lose nor double-post a request.
 """
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.plans.posting import complete_attempt, post_sales, posting_outputs, publish_batch
+from vitrina.plans.posting import apply_buyers, complete_attempt, post_sales, posting_outputs, publish_batch
+from vitrina.plans.customers import changed_customer_rows
 from vitrina.plans.sale_requests import SALE_ENDPOINT
-from vitrina.sources.schemas import PRODUCTOS, VENTAS, WRITE_REQUESTS
-from vitrina.sources.tables import read_table
+from vitrina.sources.schemas import TABLES, WRITE_REQUESTS
+from vitrina.sources.tables import matching_paths, read_table
 from vitrina.streaming.common import run_available, scratch_folder, stream_source_path
 
 RESULT_SCHEMA = ("request_id bigint, accepted boolean, reason string, venta_id bigint, subtotal decimal(18,2), "
                  "descuento decimal(18,2), impuestos decimal(18,2), total decimal(18,2)")
 
 
-def _done_batches(out_dir: str, before: int) -> list[str]:
+def _done_batches(spark: SparkSession, out_dir: str, before: int) -> list[str]:
     """One complete attempt folder per published batch with an id below ``before``."""
     found = []
-    for folder in glob.glob(os.path.join(out_dir, "batch=*")):
+    for folder in matching_paths(spark, os.path.join(out_dir, "batch=*")):
         bid = int(folder.rsplit("=", 1)[1])
-        attempt = complete_attempt(folder)
+        attempt = complete_attempt(spark, folder)
         if bid < before and attempt is not None:
             found.append((bid, attempt))
     return [a for _, a in sorted(found)]
@@ -44,14 +44,24 @@ def _read_outputs(spark: SparkSession, folders: list[str], name: str, schema) ->
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` with each row that micro-batches changed or added as the latest of them left it."""
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)/", 1).cast("bigint")
+    latest = (changes.select("*", batch.alias("_batch")).groupBy("id")
+              .agg(F.max_by(F.struct(*stored.columns), "_batch").alias("row")).select("row.*"))
+    return stored.join(latest.select("id"), "id", "left_anti").select(*stored.columns).unionByName(latest)
+
+
 def current_tables(spark: SparkSession, data_dir: str, folders: list[str]) -> dict[str, DataFrame]:
     """Stored tables plus the changes of the completed micro-batches."""
-    base = read_table(spark, data_dir, "productos")
-    changed = _read_outputs(spark, folders, "productos_changed", PRODUCTOS)
-    productos = base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-    ventas = read_table(spark, data_dir, "ventas").unionByName(_read_outputs(spark, folders, "ventas", VENTAS))
-    tables = {n: read_table(spark, data_dir, n) for n in ("venta_items", "inventario_movimientos")}
-    return {"productos": productos, "ventas": ventas, **tables}
+    tables = {n: read_table(spark, data_dir, n) for n in ("productos", "clientes", "ventas", "venta_items",
+                                                          "inventario_movimientos")}
+    if not folders:
+        return tables
+    return {name: _with_changes(stored, _read_outputs(spark, folders, f"{name}_changed", TABLES[name]))
+            if name in ("productos", "clientes")
+            else stored.unionByName(_read_outputs(spark, folders, name, TABLES[name]))
+            for name, stored in tables.items()}
 
 
 def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -60,21 +70,25 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
               .where((F.col("metodo") == "POST") & (F.col("endpoint") == SALE_ENDPOINT))
               .dropDuplicates(["request_id"]))
 
+    arrival = ["received_at", "request_id"]
+
     def post_batch(batch: DataFrame, batch_id: int) -> None:
-        folders = _done_batches(out_dir, batch_id)
+        folders = _done_batches(spark, out_dir, batch_id)
         posted = _read_outputs(spark, folders, "results", RESULT_SCHEMA).select("request_id")
         fresh = batch.join(posted, "request_id", "left_anti").checkpoint()
         tables = current_tables(spark, data_dir, folders)
-        results, _ = post_sales(fresh, tables["productos"], tables["ventas"], order=["received_at", "request_id"])
+        results, _ = post_sales(fresh, tables["productos"], tables["ventas"], order=arrival)
         results = results.checkpoint()
-        outputs = posting_outputs(fresh, results, tables)
+        changed = apply_buyers(fresh, tables["clientes"], arrival)
+        outputs = posting_outputs(fresh, results, tables, changed)
         sold_or_new = outputs["productos"].join(
             outputs["venta_items"].select(F.col("producto_id").alias("id")).unionByName(
                 outputs["inventario_movimientos"].where(F.col("tipo") == "permuta_ingreso")
                 .select(F.col("producto_id").alias("id"))), "id", "left_semi")
         publish_batch({"results": results, "ventas": outputs["ventas"], "venta_items": outputs["venta_items"],
                        "inventario_movimientos": outputs["inventario_movimientos"], "pagos": outputs["pagos"],
-                       "productos_changed": sold_or_new, "rejects": outputs["rejects"]},
+                       "productos_changed": sold_or_new,
+                       "clientes_changed": changed_customer_rows(changed, tables["clientes"]), "rejects": outputs["rejects"]},
                       os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(post_batch).option("checkpointLocation", checkpoint)
@@ -83,7 +97,7 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_outputs(spark, _done_batches(out_dir, 1 << 62), "results", RESULT_SCHEMA)
+    return _read_outputs(spark, _done_batches(spark, out_dir, 1 << 62), "results", RESULT_SCHEMA)
 
 
 def sale_posting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
