@@ -2,9 +2,9 @@
 
 Each restaurant serves its dishes (words) in proportion to their customers,
 less a discount for each table, and what the discounts free goes to its
-parent's distribution.  There is one restaurant for each of the
-``CONTEXTS`` most frequent preceding words and one for all other preceding
-words.  They share one parent, whose own parent chooses evenly among the
+parent's distribution.  There is one restaurant for each preceding
+word that makes up at least ``CONTEXT_SHARE`` of all tokens and one for all
+other preceding words.  They share one parent, whose own parent chooses evenly among the
 words of the training texts and one unknown word.
 
 Every customer who opens a table is also a customer of the parent.  Seats are
@@ -12,11 +12,14 @@ drawn again in each Gibbs sweep, given the parent's predictions, and the
 predictions of the sweeps are averaged.
 
 The word table grows with the corpus and stays a distributed DataFrame.
-Context restaurants keep up to ``MAX_PAIRS`` dishes of frequent words; all
-other customers pass on to the parent, so the model stays a proper
-distribution of bounded size that can be trained on the driver.  In scoring,
-the ``COMMON`` most frequent words are looked up in the tasks and only rarer
-ones are joined, so no join key is hot.
+Context restaurants keep the dishes that make up at least ``PAIR_SHARE`` of
+all tokens; all other customers pass on to the parent, so the model stays a
+proper distribution.  In scoring, words of at least ``WORD_SHARE`` are looked
+up in the tasks and only rarer ones are joined, so no join key is hot.
+
+Shares are relative to the corpus and mean the same at every size.  No more
+than 1 / share words or pairs can reach one, which bounds what the driver
+trains on and what tasks look up.
 """
 
 from __future__ import annotations
@@ -34,9 +37,9 @@ from pyspark.sql.functions import pandas_udf
 
 from vitrina.llm.corpus import fold, kept, read_table, words
 
-CONTEXTS = 20_000
-MAX_PAIRS = 1_000_000
-COMMON = 200_000
+CONTEXT_SHARE = 1 / 200_000
+PAIR_SHARE = 1 / 5_000_000
+WORD_SHARE = 1 / 2_000_000
 SWEEPS = 4
 _STRENGTH = 0.5
 #: The end of a text is a token of its own: the empty word.  It also stands before the first word.
@@ -148,32 +151,19 @@ def _numbered(text: list[bytes], place: dict[bytes, int], n_words: int) -> tuple
     return at[:-1], at[1:]
 
 
-def most_frequent(table: DataFrame, count_col: str, limit: int) -> DataFrame:
-    """The rows counted at least so often that no more than ``limit`` of them qualify.
-
-    Counts are tallied from the highest down, so nothing is sorted but the
-    distinct counts, and the driver sees no more than ``limit`` of those.
-    """
-    rows, least = 0, None
-    for r in table.groupBy(F.col(count_col).alias("n")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toLocalIterator():
-        rows += r["rows"]
-        if rows > limit:
-            break
-        least = r["n"]
-    return table.where(F.lit(False) if least is None else F.col(count_col) >= least)
+def common_words(lexicon: DataFrame, least: float) -> pd.DataFrame:
+    """The words seen at least ``least`` times, most frequent first; a word's place here is its number."""
+    return lexicon.where(F.col("seen") >= least).toArrow().sort_by([("seen", "descending"), ("word", "ascending")]).to_pandas()
 
 
 @dataclass
 class LanguageModel:
-    """``lexicon``: (word, trained, seen, base, root) for every word of the corpus, as a stored table.
-
-    ``frequent`` lists the words that have a number in ``contexts``.
-    """
+    """``lexicon``: (word, trained, seen, base, root) for every word of the corpus, as a stored table."""
 
     lexicon: DataFrame
-    frequent: list[bytes]
     contexts: Contexts
     train_tokens: int
+    seen_tokens: int
 
 
 def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> LanguageModel:
@@ -183,6 +173,7 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
               .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))
     counts = kept(counts)
     size = counts.agg(F.count_if(F.col("trained") > 0).alias("v"), F.coalesce(F.sum("trained"), F.lit(0)).alias("n"),
+                      F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"),
                       F.count_if(F.col("trained") == 1).alias("once"), F.count_if(F.col("trained") == 2).alias("twice")).first()
     top = estimated_discount(size["once"], size["twice"])
 
@@ -195,29 +186,27 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
 
     seats = kept(counts.withColumn("tables", seated("word", "trained")))
     all_tables = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    frequent = most_frequent(seats.where("trained > 0"), "trained", CONTEXTS).toPandas()
-    names = sorted(map(bytes, frequent["word"]))
-    frequent = frequent.set_index(frequent["word"].map(bytes)).loc[names]
-    numbers = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(names)},))
+    frequent = common_words(seats, size["seen"] * CONTEXT_SHARE)
+    numbers = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(frequent["word"])},))
     k = len(frequent)
     pairs = kept(texts.where("not held_out").select("text").mapInPandas(_count_pairs(numbers, k), "pair bigint, n bigint")
                  .groupBy("pair").agg(F.sum("n").alias("n")))
     word, before = F.col("pair").bitwiseAND(0xFFFFFFFF), F.shiftright("pair", 32)
     after = np.zeros(k + 1)
-    for r in pairs.groupBy(before.alias("before")).agg(F.sum("n").alias("n")).toLocalIterator():
-        after[r["before"]] = r["n"]
+    followed = pairs.groupBy(before.alias("before")).agg(F.sum("n").alias("n")).toArrow()
+    after[followed["before"].to_numpy()] = followed["n"].to_numpy()
     named = pairs.where(word < k)
     ones = named.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    stored = most_frequent(named, "n", MAX_PAIRS).toPandas().sort_values("pair")
+    stored = named.where(F.col("n") >= size["n"] * PAIR_SHARE).toArrow().sort_by("pair")
     own_counts = frequent["trained"].to_numpy(float)
-    contexts = train_contexts(stored["pair"].to_numpy(np.int64), stored["n"].to_numpy(np.int64), after, own_counts,
+    contexts = train_contexts(stored["pair"].to_numpy(), stored["n"].to_numpy(), after, own_counts,
                               (estimated_discount(*ones), top), size["n"] - own_counts.sum(),
                               all_tables - frequent["tables"].sum(), size["v"])
     n, v = size["n"], size["v"]
     base = F.log10((F.col("trained") + 0.1) / F.lit(n + 0.1 * (v + 1)))
     fresh = (_STRENGTH + top * contexts.root_tables) / (v + 1)
     root = F.log10((F.greatest(F.col("trained") - top * F.col("tables"), F.lit(0.0)) + fresh) / (_STRENGTH + contexts.root_customers))
-    return LanguageModel(seats.select("word", "trained", "seen", base.alias("base"), root.alias("root")), names, contexts, n)
+    return LanguageModel(seats.select("word", "trained", "seen", base.alias("base"), root.alias("root")), contexts, n, size["seen"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,16 +215,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     All words must be in the model's lexicon.  A null or empty text is the
     end token alone.
     """
-    # Words with a number in the model come first; other common words follow in any order.
-    n_words = len(model.frequent)
-    top = most_frequent(model.lexicon, "seen", COMMON).unionByName(model.lexicon.where("trained > 0").join(
-        F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in model.frequent], "word binary")), "word", "left_semi")).toPandas()
-    top.index = top["word"].map(bytes)
-    top = top[~top.index.duplicated()]
-    top = top.loc[[*model.frequent, *top.index.difference(model.frequent)]]
+    n_words = len(model.contexts.root)  # the most frequent words, so the numbers agree
+    top = common_words(model.lexicon, model.seen_tokens * WORD_SHARE)
     values = np.stack([(top["trained"] > 0).to_numpy(float), top["base"].to_numpy(float),
                        np.where(np.arange(len(top)) < n_words, 0.0, top["root"].to_numpy(float))], 1)
-    shared = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top.index)}, values, model.contexts))
+    shared = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, values, model.contexts))
 
     @pandas_udf("struct<tokens:bigint,known:double,base:double,score:double,rare:array<bigint>,times:array<int>>")
     def looked_up(texts: pd.Series) -> pd.DataFrame:
