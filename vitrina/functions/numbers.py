@@ -84,7 +84,7 @@ def clamp_0_100(c: Column) -> Column:
 _LEADING_NUM_RE = r"^[ \t\n\r\x0B\f]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 
 
-def leading_number(c: Column, scale: int = 2) -> Column:
+def leading_number(c: Column, scale: int = 2, precision: int = 18) -> Column:
     """Decimal value of text the way a bare float cast reads it.
 
     The leading number of the text (sign, digits, fraction, exponent); 0 when
@@ -92,4 +92,5 @@ def leading_number(c: Column, scale: int = 2) -> Column:
     """
     text = F.regexp_extract(c, _LEADING_NUM_RE, 1)
     value = F.when(text != "", text).try_cast(T.DecimalType(38, 10))
-    return F.coalesce(value.try_cast(T.DecimalType(18, scale)), F.lit(0).cast(T.DecimalType(18, scale)))
+    kind = T.DecimalType(precision, scale)
+    return F.coalesce(value.try_cast(kind), F.lit(0).cast(kind))

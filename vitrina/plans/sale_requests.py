@@ -24,9 +24,12 @@ from vitrina.sources.tables import read_table
 
 SALE_ENDPOINT = "api/ventas/index.php"
 MONEY = T.DecimalType(18, 2)
+#: Amounts as sent.  Only results are rounded to cents.
+EXACT = T.DecimalType(26, 10)
 
-ITEM_TYPE = T.ArrayType(T.StructType([
-    T.StructField("producto_id", T.LongType()), T.StructField("precio_unit", MONEY)]))
+
+def _item_type(amount: T.DataType) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField("producto_id", T.LongType()), T.StructField("precio_unit", amount)]))
 
 
 def sale_requests(write_requests: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def creations(write_requests: DataFrame) -> DataFrame:
 
 def _money_member(v: Column, path: str) -> Column:
     """A money member read like a float cast: leading number, 0 when absent or null."""
-    return leading_number(F.coalesce(json_text(v, path), F.lit("0")))
+    return leading_number(F.coalesce(json_text(v, path), F.lit("0")), EXACT.scale, EXACT.precision)
 
 
 def _items(v: Column) -> Column:
@@ -57,11 +60,11 @@ def _items(v: Column) -> Column:
         return F.struct(F.when(pid_text.isNotNull(), leading_int(pid_text)).alias("producto_id"),
                         _money_member(e, "$.precio_unit").alias("precio_unit"))
 
-    return F.transform(arr, item).cast(ITEM_TYPE)
+    return F.transform(arr, item).cast(_item_type(EXACT))
 
 
 def typed_sales(write_requests: DataFrame) -> DataFrame:
-    """One typed row per distinct sale request, with ok/reason for unreadable ones."""
+    """One typed row per distinct sale request, with ok/reason for unreadable ones; amounts aren't rounded yet."""
     reqs = sale_requests(write_requests)
     v = F.col("v")
     ok = _is_creation(v)
@@ -82,11 +85,13 @@ def typed_sales(write_requests: DataFrame) -> DataFrame:
 def request_totals(typed: DataFrame) -> DataFrame:
     """Subtotal, discount, tax and total of each readable request with items."""
     t = typed.where(F.col("ok") & (F.size("items") > 0))
-    subtotal = F.aggregate("items", F.lit(0).cast(MONEY), lambda acc, e: (acc + e["precio_unit"]).cast(MONEY))
-    total = F.greatest(F.lit(0).cast(MONEY), (F.col("subtotal") - F.col("descuento") + F.col("impuestos")))
+    wide = T.DecimalType(36, EXACT.scale)
+    subtotal = F.aggregate("items", F.lit(0).cast(wide), lambda acc, e: (acc + e["precio_unit"]).cast(wide))
+    total = F.greatest(F.lit(0), F.col("subtotal") - F.col("descuento") + F.col("impuestos"))
     return (t.select("request_id", F.size("items").cast("int").alias("n_items"), subtotal.alias("subtotal"),
-                     "descuento", "impuestos")
-            .withColumn("total", total.cast(MONEY)))
+                     "descuento", "impuestos").withColumn("total", total)
+            .select("request_id", "n_items", *[F.col(c).try_cast(MONEY).alias(c)
+                                               for c in ("subtotal", "descuento", "impuestos", "total")]))
 
 
 def payments(write_requests: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def payments(write_requests: DataFrame) -> DataFrame:
         F.coalesce(json_text(p, "$.metodo"), F.lit("efectivo")).alias("metodo"),
         F.coalesce(json_text(p, "$.moneda"), F.lit("USD")).alias("moneda"),
         _money_member(p, "$.monto").alias("monto"),
-        F.when(tasa_given, leading_number(json_text(p, "$.tasa"), 6)).alias("tasa"),
+        F.when(tasa_given, leading_number(json_text(p, "$.tasa"), EXACT.scale, EXACT.precision)).alias("tasa"),
     ).where(F.col("monto") > 0)
     usd = payment_to_usd(F.col("moneda"), F.col("monto"), F.col("tasa"))
     return (rows.withColumn("monto_usd", usd)
@@ -204,15 +209,16 @@ def trade_ins(write_requests: DataFrame) -> DataFrame:
         "color": trimmed_or_null(text("color")),
         "estado": F.when(F.coalesce(condicion, F.lit("")) != "", condicion).otherwise(F.lit("usado")),
         "bateria_salud": bat.try_cast("int"),
-        "costo": valor,
+        "costo": valor.try_cast(MONEY),
         "imei_1": imei("imei_1"),
         "imei_2": imei("imei_2"),
         "notas": trimmed_or_null(text("notas")),
     }
-    out = c.select("request_id", "request_ts", "usuario_id", *[col.alias(n) for n, col in cols.items()])
-    qualifies = F.col("modelo").isNotNull() | (F.col("costo") > 0) | F.col("imei_1").isNotNull() \
+    out = c.select("request_id", "request_ts", "usuario_id", *[col.alias(n) for n, col in cols.items()],
+                   (valor > 0).alias("_valued"))
+    qualifies = F.col("modelo").isNotNull() | F.col("_valued") | F.col("imei_1").isNotNull() \
         | F.col("imei_2").isNotNull()
-    return out.withColumn("qualifies", qualifies)
+    return out.withColumn("qualifies", qualifies).drop("_valued")
 
 
 def trade_in_checks(write_requests: DataFrame, productos: DataFrame) -> DataFrame:
@@ -231,7 +237,11 @@ def trade_in_checks(write_requests: DataFrame, productos: DataFrame) -> DataFram
 
 def sale_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sale requests, one per distinct request, unreadable ones flagged."""
-    return typed_sales(read_table(spark, data_dir, "write_requests"))
+    typed = typed_sales(read_table(spark, data_dir, "write_requests"))
+    items = F.transform("items", lambda e: F.struct(e["producto_id"].alias("producto_id"),
+                                                    e["precio_unit"].try_cast(MONEY).alias("precio_unit")))
+    return typed.withColumns({"descuento": F.col("descuento").try_cast(MONEY), "items": items.cast(_item_type(MONEY)),
+                              "impuestos": F.col("impuestos").try_cast(MONEY)})
 
 
 def sale_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,10 +276,10 @@ def trade_in_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _duck_money(text: str) -> str:
+def _duck_money(text: str, kind: str = "DECIMAL(18,2)") -> str:
     """DuckDB text of a money value read like a float cast: leading number, 0 when none, half up to cents."""
     num = f"nullif(regexp_extract({text}, '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1), '')"
-    return f"CAST(coalesce(TRY_CAST({num} AS DECIMAL(38,10)), 0) AS DECIMAL(18,2))"
+    return f"CAST(coalesce(TRY_CAST({num} AS DECIMAL(38,10)), 0) AS {kind})"
 
 
 def _member(doc: str, path: str) -> str:
@@ -284,12 +294,13 @@ SALE_REQUEST_TOTALS_SQL = (
     "AND json_array_length(body, '$.items') > 0), "
     "it AS (SELECT request_id, unnest(json_extract(body, '$.items[*]')) AS item FROM c), "
     "s AS (SELECT request_id, CAST(count(*) AS INTEGER) AS n_items, "
-    f"CAST(sum({_duck_money(_member('item', '$.precio_unit'))}) AS DECIMAL(18,2)) AS subtotal "
-    "FROM it GROUP BY request_id) "
-    "SELECT s.request_id, s.n_items, s.subtotal, "
-    f"{_duck_money(_member('c.body', '$.descuento'))} AS descuento, "
-    f"{_duck_money(_member('c.body', '$.impuestos'))} AS impuestos, "
-    "CAST(greatest(0, s.subtotal - descuento + impuestos) AS DECIMAL(18,2)) AS total FROM s JOIN c USING (request_id)"
+    f"sum({_duck_money(_member('item', '$.precio_unit'), 'DECIMAL(26,10)')}) AS subtotal FROM it GROUP BY request_id), "
+    "a AS (SELECT s.*, "
+    f"{_duck_money(_member('c.body', '$.descuento'), 'DECIMAL(26,10)')} AS descuento, "
+    f"{_duck_money(_member('c.body', '$.impuestos'), 'DECIMAL(26,10)')} AS impuestos FROM s JOIN c USING (request_id)) "
+    "SELECT request_id, n_items, CAST(subtotal AS DECIMAL(18,2)) AS subtotal, CAST(descuento AS DECIMAL(18,2)) AS descuento, "
+    "CAST(impuestos AS DECIMAL(18,2)) AS impuestos, "
+    "CAST(greatest(0, a.subtotal - a.descuento + a.impuestos) AS DECIMAL(18,2)) AS total FROM a"
 )
 
 SALE_REQUEST_AVAILABILITY_SQL = (
