@@ -61,6 +61,12 @@ def apply_roles(write_requests: DataFrame, usuarios: DataFrame) -> DataFrame:
                     (~F.col("rol").eqNullSafe(final)).alias("changed"))
 
 
+def updated_accounts(usuarios: DataFrame, roles: DataFrame) -> DataFrame:
+    """The whole ``usuarios`` table with the final roles that ``apply_roles`` gives."""
+    final = roles.where("changed").select("id", F.col("rol").alias("_rol"))
+    return usuarios.join(final, "id", "left").withColumn("rol", F.coalesce("_rol", "rol")).select(usuarios.columns)
+
+
 def sign_ins(write_requests: DataFrame, usuarios: DataFrame) -> DataFrame:
     """Resolve each sign-in to an account, creating one per new address.
 

@@ -191,6 +191,11 @@ def audit_rows(write_requests: DataFrame, productos: DataFrame) -> DataFrame:
     return e.unionByName(d)
 
 
+def updated_history(historial: DataFrame, audit: DataFrame) -> DataFrame:
+    """The whole ``historial`` table with the rows of ``audit_rows`` appended."""
+    return historial.unionByName(audit.select(historial.columns))
+
+
 # ---------------------------------------------------------------- jobs
 
 def product_patch(spark: SparkSession, data_dir: str) -> DataFrame:
