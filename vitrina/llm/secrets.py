@@ -9,14 +9,18 @@ gives a target name and a right-hand side of quoted literals and names,
 joined by ``+``.  Names that stand for literals are resolved, so
 ``k = "..."`` followed by ``db_password = k`` reports the literal of ``k``.
 A literal counts as a secret (kind ``literal``) when the sensitivity of its
-target name and its own randomness together reach a threshold.
+target name and its own randomness together reach a threshold.  Literals
+that lie within the value of a base shape are not reported again; longer ones
+are, so that no part of them stays when values are blanked.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,9 +98,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span(), *m.span(1)) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), *m.span(1)) for m in HEX.finditer(text)]
-    taken = {i for _, _, _, s, e in found for i in (s, e)}
+    values = sorted((s, e) for _, _, _, s, e in found)
+    furthest = list(accumulate((e for _, e in values), max, initial=0))  # the last end among the first i values
+    covered = lambda s, e: furthest[bisect(values, (s, len(text)))] >= e
     literals = {(s, e) for name, s, e in assigned_literals(text)
-                if s not in taken and e not in taken and (weight := name_sensitivity(name))
+                if not covered(s, e) and (weight := name_sensitivity(name))
                 and weight + literal_randomness(text[s:e]) >= _THRESHOLD and literal_randomness(text[s:e]) > 0}
     found += [("literal", s, e, s, e) for s, e in literals]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
