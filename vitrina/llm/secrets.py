@@ -5,9 +5,10 @@ and a value of 8 or more characters), ``access`` (access-key ids) and
 ``hex`` (runs of 32 or more hexadecimal digits).
 
 On top, source code and configuration lines are read as assignments.  Each
-gives a target name and a right-hand side of quoted literals and names,
-joined by ``+``.  Names that stand for literals are resolved, so
-``k = "..."`` followed by ``db_password = k`` reports the literal of ``k``.
+gives a target name and a right-hand side: quoted literals and names joined
+by ``+``, or an unquoted value as configuration files have them.  Names that
+stand for literals are resolved, so ``k = "..."`` followed by
+``db_password = k`` reports the literal of ``k``.
 A literal counts as a secret (kind ``literal``) when the sensitivity of its
 target name and its own randomness together reach a threshold.  Literals
 that lie within the value of a base shape are not reported again; longer ones
@@ -45,11 +46,16 @@ NAME_WEIGHTS = {
 #: Placeholders that are no secrets.
 PLACEHOLDER = re.compile(r"(?i)^(?:changeme|example|placeholder|none|null|true|false|your[_-].*|x+|\*+|<.*>|\$\{.*\})$")
 
-_ASSIGNMENT = re.compile(
-    r"""(?:^|(?<=[\s;,{(]))["']?([A-Za-z_][A-Za-z0-9_.\-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
-    r"""((?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_][A-Za-z0-9_.]*)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_][A-Za-z0-9_.]*))*)""",
-    re.M)
+_NAME = r"""["']?([A-Za-z_][A-Za-z0-9_.\-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))"""
+_TARGET = re.compile(rf"(?:^|(?<=[\s;,{{(])){_NAME}[ \t]*", re.M)
+_OPERAND = r"""(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_][A-Za-z0-9_.]*)"""
+_SUM = re.compile(rf"{_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*")
 _PART = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*)""")
+#: An unquoted value ends at white space or where the next assignment of a compact list begins.
+_BARE = re.compile(rf"""(?!["'])(?:(?![;,{{(]{_NAME})\S)+""")
+#: A function call or an element of a table: code that yields a value, not a value.
+_CALL = re.compile(r"""[A-Za-z_][A-Za-z0-9_.]*(?:\([^()\n]*(?:\(|\)(?=[\s.,;()\[\]}]|$))|\[[^\[\]\n]*(?:\[|\](?=[\s.,;()\[\]}]|$)))""")
+_BRACKETS = {")": "(", "]": "[", "}": "{"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _THRESHOLD = 1.2
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,value_end:bigint>>"
@@ -69,23 +75,53 @@ def literal_randomness(value: str) -> float:
     return min(1.0, entropy / 4) * min(1.0, 0.25 + 0.25 * classes)
 
 
-def assigned_literals(text: str) -> list[tuple[str, int, int]]:
-    """(target name, start, end) of each literal that reaches a name, directly or through other names."""
+def _bare_end(text: str, start: int, end: int) -> int:
+    """The end of an unquoted value without separators, quotes and brackets that close something around it."""
+    unopened = {c: text.count(c, start, end) - text.count(o, start, end) for c, o in _BRACKETS.items()}
+    while end > start and ((c := text[end - 1]) in ",;\"'`" or unopened.get(c, 0) > 0):
+        if c in unopened:
+            unopened[c] -= 1
+        end -= 1
+    return end
+
+
+def assigned_literals(text: str) -> list[tuple[float, int, int]]:
+    """(sensitivity, start, end) of each literal: that of the most sensitive name it reaches, directly or through others.
+
+    An unquoted value is a literal unless it is made of names that stand for
+    literals, or is a call.
+    """
     if "=" not in text and ":" not in text:
         return []
-    found: list[tuple[str, int, int]] = []
-    stands_for: dict[str, list[tuple[int, int]]] = {}
-    for m in _ASSIGNMENT.finditer(text):
-        spans: list[tuple[int, int]] = []
-        for part in _PART.finditer(text, m.start(2), m.end(2)):
-            if part[3] is None:
-                spans.append(part.span(1 if part[1] is not None else 2))
-            else:
-                spans += stands_for.get(part[3], [])[:64]
-        if spans:
-            stands_for[m[1]] = spans
-            found += [(m[1], s, e) for s, e in spans]
-    return found
+    # One entry for each assignment: sensitivity, own literals, and the earlier assignments it reads.
+    weights: list[float] = []
+    own: list[list[tuple[int, int]]] = []
+    read: list[set[int]] = []
+    latest: dict[str, int] = {}
+    at = 0
+    while m := _TARGET.search(text, at):
+        start = at = m.end()
+        total = _SUM.match(text, start)
+        parts = list(_PART.finditer(text, start, total.end())) if total else []
+        spans = [p.span(1 if p[1] is not None else 2) for p in parts if p[3] is None]
+        known = {latest[p[3]] for p in parts if p[3] in latest}
+        bare = _BARE.match(text, start)
+        end = _bare_end(text, start, bare.end()) if bare else start
+        if spans or known and total.end() >= end:
+            at = total.end()
+        else:
+            known = set()
+            if end > start and not _CALL.match(text, start):
+                spans = [(start, end)]
+        if spans or known:
+            latest[m[1]] = len(weights)
+            weights.append(name_sensitivity(m[1]))
+            own.append(spans)
+            read.append(known)
+    for i in range(len(weights) - 1, -1, -1):
+        for j in read[i]:
+            weights[j] = max(weights[j], weights[i])
+    return [(w, s, e) for w, spans in zip(weights, own) for s, e in spans]
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int, int]]:
@@ -101,9 +137,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int, int]]:
     values = sorted((s, e) for _, _, _, s, e in found)
     furthest = list(accumulate((e for _, e in values), max, initial=0))  # the last end among the first i values
     covered = lambda s, e: furthest[bisect(values, (s, len(text)))] >= e
-    literals = {(s, e) for name, s, e in assigned_literals(text)
-                if not covered(s, e) and (weight := name_sensitivity(name))
-                and weight + literal_randomness(text[s:e]) >= _THRESHOLD and literal_randomness(text[s:e]) > 0}
+    literals = {(s, e) for weight, s, e in assigned_literals(text) if weight and not covered(s, e)
+                and (randomness := literal_randomness(text[s:e])) > 0 and weight + randomness >= _THRESHOLD}
     found += [("literal", s, e, s, e) for s, e in literals]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
