@@ -2,24 +2,20 @@
 
 Each restaurant serves its dishes (words) in proportion to their customers,
 less a discount for each table, and what the discounts free goes to its
-parent's distribution.  There is one restaurant for each preceding
-word that makes up at least ``CONTEXT_SHARE`` of all tokens and one for all
-other preceding words.  They share one parent, whose own parent chooses evenly among the
-words of the training texts and one unknown word.
+parent's distribution.  There is one restaurant for each preceding word.
+They share one parent, whose own parent chooses evenly among the words of the
+training texts and one unknown word.
 
 Every customer who opens a table is also a customer of the parent.  Seats are
 drawn again in each Gibbs sweep, given the parent's predictions, and the
-predictions of the sweeps are averaged.
-
-The word table grows with the corpus and stays a distributed DataFrame.
-Context restaurants keep the dishes that make up at least ``PAIR_SHARE`` of
-all tokens; all other customers pass on to the parent, so the model stays a
-proper distribution.  In scoring, words of at least ``WORD_SHARE`` are looked
-up in the tasks and only rarer ones are joined, so no join key is hot.
-
-Shares are relative to the corpus and mean the same at every size.  No more
-than 1 / share words or pairs can reach one, which bounds what the driver
-trains on and what tasks look up.
+numbers of tables are averaged over the sweeps.
+
+Words, pairs of words and their seats are distributed tables, and all pairs
+are kept.  A pair that occurs once has one table whatever is drawn, so only
+the others are seated anew.  In scoring, words of at least ``WORD_SHARE`` and
+pairs of at least ``PAIR_SHARE`` of all tokens are looked up in the tasks and
+only rarer ones are joined, so no join key is hot; the scores don't depend on
+these shares.
 """
 
 from __future__ import annotations
@@ -37,7 +33,6 @@ from pyspark.sql.functions import pandas_udf
 
 from vitrina.llm.corpus import fold, kept, read_table, words
 
-CONTEXT_SHARE = 1 / 200_000
 PAIR_SHARE = 1 / 5_000_000
 WORD_SHARE = 1 / 2_000_000
 SWEEPS = 4
@@ -70,60 +65,6 @@ def estimated_discount(once: int, twice: int) -> float:
     return float(np.clip(once / max(1, once + 2 * twice), 0.05, 0.95))
 
 
-@dataclass
-class Contexts:
-    """Averaged predictions.  Frequent words have numbers; ``len(root)`` stands for any other preceding word."""
-
-    pairs: np.ndarray  # sorted: preceding word << 32 | word
-    chance: np.ndarray
-    to_parent: np.ndarray  # for each preceding word, the share its restaurant leaves to the parent
-    root: np.ndarray  # the parent's probability of each frequent word
-    root_customers: float
-    root_tables: float
-
-    def log10(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """For each token its log10 probability; a word without a number gets the share left to the parent alone."""
-        share = np.log10(self.to_parent[before])
-        frequent = word < len(self.root)
-        share[frequent] += np.log10(self.root[word[frequent]])
-        if len(self.pairs):
-            key = before << 32 | word
-            place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            stored = self.pairs[place] == key
-            share[stored] = np.log10(self.chance[place[stored]])
-        return share
-
-
-def train_contexts(pairs: np.ndarray, customers: np.ndarray, after: np.ndarray, counts: np.ndarray, discounts: tuple[float, float],
-                   other_customers: float, other_tables: float, vocabulary: int, sweeps: int = SWEEPS, seed: int = 11) -> Contexts:
-    """Gibbs sampling of the context restaurants and their parent.
-
-    ``customers`` belong to the stored ``pairs``, ``after`` counts all tokens
-    that follow each preceding word and ``counts`` each frequent word's
-    tokens.  Other words are the parent's customers whatever the seats.
-    """
-    rng = np.random.default_rng(seed)
-    before, word = pairs >> 32, pairs & 0xFFFFFFFF
-    own, top = discounts
-    unstored = after - np.bincount(before, customers, len(after))
-    direct = counts - np.bincount(word, customers, len(counts))
-    tables = np.ones(len(pairs))
-    sums = [np.zeros(len(pairs)), np.zeros(len(after)), np.zeros(len(counts)), 0.0, 0.0]
-    for sweep in range(sweeps + 1):  # the first pass starts from one table for each dish and isn't averaged
-        guests = direct + np.bincount(word, tables, len(counts))
-        total = guests.sum() + other_customers
-        top_tables = seat(guests.astype(np.int64), np.full(len(counts), top), top, rng)
-        all_tables = top_tables.sum() + other_tables
-        root = (np.maximum(guests - top * top_tables, 0) + (_STRENGTH + top * all_tables) / (vocabulary + 1)) / (_STRENGTH + total)
-        opened = np.bincount(before, tables, len(after))
-        to_parent = (_STRENGTH + own * opened + unstored) / (_STRENGTH + after)
-        chance = (customers - own * tables) / (_STRENGTH + after[before]) + to_parent[before] * root[word]
-        if sweep:
-            sums = [a + b / sweeps for a, b in zip(sums, (chance, to_parent, root, total, all_tables))]
-        tables = seat(customers, (_STRENGTH + own * (opened + unstored)[before]) * root[word], own, rng)
-    return Contexts(pairs, *sums)
-
-
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         seen, trained = Counter(), Counter()
@@ -133,22 +74,41 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": every, "trained": [trained[w] for w in every], "seen": [trained[w] + seen[w] for w in every]})
 
 
-def _count_pairs(shared, n_words: int):
-    """Counts of (preceding word << 32 | word); ``n_words`` stands for all words without a number."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = [_numbered(words(t), shared.value[0], n_words) for t in batch["text"]]
-            key, n = np.unique(np.concatenate([b << 32 | w for b, w in keys]), return_counts=True) if keys else ([], [])
-            yield pd.DataFrame({"pair": key, "n": n})
+class _Keys(dict):
+    """The keys of the words asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = _key(word)
+        return key
+
 
-    return count
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for each pair of word keys; ``_pair_key`` is the same in SQL."""
+    return before ^ (word << 1 | (word >> 63 & 1))
 
 
-def _numbered(text: list[bytes], place: dict[bytes, int], n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The preceding words and the words of a text as numbers; ``n_words`` for those that have none."""
-    at = np.fromiter((place.get(t, n_words) for t in (END, *text, END)), np.int64, len(text) + 2)
-    at = np.minimum(at, n_words)
-    return at[:-1], at[1:]
+def _pair_key() -> Column:
+    return F.col("b").bitwiseXOR(F.shiftleft("w", 1).bitwiseOR(F.shiftrightunsigned("w", 63)))
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of (preceding word, word), both as keys."""
+    for batch in batches:
+        keys = _Keys()
+        texts = [np.array([keys[t] for t in (END, *words(text), END)], np.int64) for text in batch["text"]]
+        if texts:
+            before, word = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
+            _, first, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
+            yield pd.DataFrame({"b": before[first], "w": word[first], "n": n})
+
+
+def _sums(tables: DataFrame) -> DataFrame:
+    """(key, guests, opened): the tables at which each word is served, and those in the restaurant after it."""
+    none = F.lit(0.0)
+    served = F.struct(F.col("w").alias("key"), F.col("tables").alias("guests"), none.alias("opened"))
+    holds = F.struct(F.col("b").alias("key"), none.alias("guests"), F.col("tables").alias("opened"))
+    return (tables.select(F.explode(F.array(served, holds)).alias("x")).groupBy("x.key")
+            .agg(F.sum("x.guests").alias("guests"), F.sum("x.opened").alias("opened")))
 
 
 def common_words(lexicon: DataFrame, least: float) -> pd.DataFrame:
@@ -158,10 +118,10 @@ def common_words(lexicon: DataFrame, least: float) -> pd.DataFrame:
 
 @dataclass
 class LanguageModel:
-    """``lexicon``: (word, trained, seen, base, root) for every word of the corpus, as a stored table."""
+    """Stored tables of log10 values: a token's probability is its ``root`` + ``left`` of the word before + ``gain`` of the pair."""
 
-    lexicon: DataFrame
-    contexts: Contexts
+    lexicon: DataFrame  # (word, trained, seen, base, root, left) for every word of the corpus
+    pairs: DataFrame  # (pair, n, gain) for every pair of the training texts
     train_tokens: int
     seen_tokens: int
 
@@ -175,38 +135,57 @@ def train(docs: DataFrame, held_out: Column, text_col: str = "text") -> Language
     size = counts.agg(F.count_if(F.col("trained") > 0).alias("v"), F.coalesce(F.sum("trained"), F.lit(0)).alias("n"),
                       F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"),
                       F.count_if(F.col("trained") == 1).alias("once"), F.count_if(F.col("trained") == 2).alias("twice")).first()
+    n, v = size["n"], size["v"]
     top = estimated_discount(size["once"], size["twice"])
+    pairs = kept(texts.where("not held_out").select("text").mapInPandas(_count_pairs, "b bigint, w bigint, n bigint")
+                 .groupBy("b", "w").agg(F.sum("n").alias("n")))
+    own = estimated_discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
 
     @pandas_udf("double")
-    def seated(word: pd.Series, trained: pd.Series) -> pd.Series:
+    def seated(key: pd.Series, guests: pd.Series) -> pd.Series:
         """The mean number of the word's tables in the parent restaurant."""
-        customers = trained.to_numpy(np.int64)
-        rng = np.random.default_rng(_key(bytes(word.iloc[0])) & 0xFFFFFFFF if len(word) else 0)
+        customers = guests.to_numpy().astype(np.int64)
+        rng = np.random.default_rng(int(key.iloc[0]) & 0xFFFFFFFF if len(key) else 0)
         return pd.Series(np.mean([seat(customers, np.full(len(customers), top), top, rng) for _ in range(SWEEPS)], axis=0))
 
-    seats = kept(counts.withColumn("tables", seated("word", "trained")))
-    all_tables = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    frequent = common_words(seats, size["seen"] * CONTEXT_SHARE)
-    numbers = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(frequent["word"])},))
-    k = len(frequent)
-    pairs = kept(texts.where("not held_out").select("text").mapInPandas(_count_pairs(numbers, k), "pair bigint, n bigint")
-                 .groupBy("pair").agg(F.sum("n").alias("n")))
-    word, before = F.col("pair").bitwiseAND(0xFFFFFFFF), F.shiftright("pair", 32)
-    after = np.zeros(k + 1)
-    followed = pairs.groupBy(before.alias("before")).agg(F.sum("n").alias("n")).toArrow()
-    after[followed["before"].to_numpy()] = followed["n"].to_numpy()
-    named = pairs.where(word < k)
-    ones = named.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    stored = named.where(F.col("n") >= size["n"] * PAIR_SHARE).toArrow().sort_by("pair")
-    own_counts = frequent["trained"].to_numpy(float)
-    contexts = train_contexts(stored["pair"].to_numpy(), stored["n"].to_numpy(), after, own_counts,
-                              (estimated_discount(*ones), top), size["n"] - own_counts.sum(),
-                              all_tables - frequent["tables"].sum(), size["v"])
-    n, v = size["n"], size["v"]
+    @pandas_udf("double")
+    def reseated(key: pd.Series, customers: pd.Series, opens: pd.Series) -> pd.Series:
+        rng = np.random.default_rng(int(key.iloc[0]) & 0xFFFFFFFF if len(key) else 0)
+        return pd.Series(seat(customers.to_numpy(np.int64), opens.to_numpy(), own, rng))
+
+    single = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    single_sums = kept(_sums(single))
+
+    def restaurants(tables: DataFrame) -> tuple[DataFrame, float]:
+        """(key, root, opens) for each word, given the seats of repeated pairs, and the root of an unknown word."""
+        sums = (_sums(tables).unionByName(single_sums).groupBy("key")
+                .agg(F.sum("guests").alias("guests"), F.sum("opened").alias("opened")))
+        sums = kept(sums.withColumn("top", seated("key", "guests")))
+        guests, top_tables = sums.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("top"), F.lit(0.0))).first()
+        fresh = (_STRENGTH + top * top_tables) / (v + 1)
+        root = (F.greatest(F.col("guests") - top * F.col("top"), F.lit(0.0)) + fresh) / (_STRENGTH + guests)
+        return sums.select("key", root.alias("root"), (_STRENGTH + own * F.col("opened")).alias("opens")), fresh / (_STRENGTH + guests)
+
+    def seen_by(tables: DataFrame, words_now: DataFrame) -> DataFrame:
+        """``tables`` with ``opens``, the weight of a new table for the pair."""
+        return (tables.join(words_now.select(F.col("key").alias("w"), "root"), "w")
+                .join(words_now.select(F.col("key").alias("b"), F.col("opens").alias("after")), "b")
+                .withColumn("opens", F.col("after") * F.col("root")))
+
+    # All start from one table for each pair, which isn't averaged; ``past`` sums the sweeps before the last.
+    tables = pairs.where("n > 1").withColumns({"tables": F.lit(1.0), "past": F.lit(-1.0)})
+    for _ in range(SWEEPS):
+        tables = kept(seen_by(tables, restaurants(tables)[0]).select(
+            "b", "w", "n", (F.col("past") + F.col("tables")).alias("past"), reseated("w", "n", "opens").alias("tables")))
+    mean = tables.select("b", "w", "n", ((F.col("past") + F.col("tables")) / SWEEPS).alias("tables"))
+    trained, unknown = restaurants(mean)
+    gain = F.log10(1 + (F.col("n") - own * F.col("tables")) / F.col("opens"))
+    gains = kept(seen_by(mean.unionByName(single), trained).select(_pair_key().alias("pair"), "n", gain.alias("gain")))
     base = F.log10((F.col("trained") + 0.1) / F.lit(n + 0.1 * (v + 1)))
-    fresh = (_STRENGTH + top * contexts.root_tables) / (v + 1)
-    root = F.log10((F.greatest(F.col("trained") - top * F.col("tables"), F.lit(0.0)) + fresh) / (_STRENGTH + contexts.root_customers))
-    return LanguageModel(seats.select("word", "trained", "seen", base.alias("base"), root.alias("root")), contexts, n, size["seen"])
+    left = F.log10(F.coalesce("opens", F.lit(_STRENGTH)) / (_STRENGTH + F.col("trained")))
+    lexicon = (counts.withColumn("key", F.xxhash64("word")).join(trained, "key", "left")
+               .select("word", "trained", "seen", base.alias("base"), F.log10(F.coalesce("root", F.lit(unknown))).alias("root"), left.alias("left")))
+    return LanguageModel(kept(lexicon), gains, n, size["seen"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,37 +194,45 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     All words must be in the model's lexicon.  A null or empty text is the
     end token alone.
     """
-    n_words = len(model.contexts.root)  # the most frequent words, so the numbers agree
-    top = common_words(model.lexicon, model.seen_tokens * WORD_SHARE)
-    values = np.stack([(top["trained"] > 0).to_numpy(float), top["base"].to_numpy(float),
-                       np.where(np.arange(len(top)) < n_words, 0.0, top["root"].to_numpy(float))], 1)
-    shared = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, values, model.contexts))
+    common = model.seen_tokens * WORD_SHARE, model.train_tokens * PAIR_SHARE
+    top = common_words(model.lexicon, common[0])
+    stored = model.pairs.where(F.col("n") >= common[1]).select("pair", "gain").toArrow().sort_by("pair")
+    # The last row of each array stands for what isn't found.
+    values = np.stack([(top["trained"] > 0).to_numpy(float), top["base"].to_numpy(float), (top["root"] + top["left"]).to_numpy(float)], 1)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        {w: i for i, w in enumerate(top["word"])}, np.array([*map(_key, top["word"]), 0], np.int64), np.vstack([values, np.zeros(3)]),
+        np.append(stored["pair"].to_numpy(), np.iinfo(np.int64).max), np.append(stored["gain"].to_numpy(), 0.0)))
 
     @pandas_udf("struct<tokens:bigint,known:double,base:double,score:double,rare:array<bigint>,times:array<int>>")
     def looked_up(texts: pd.Series) -> pd.DataFrame:
-        place, value, contexts = shared.value
+        place, keys, value, pairs, gain = shared.value
         rows = []
         for text in texts:
-            tokens = words(text)
-            at = np.fromiter((place.get(t, -1) for t in (*tokens, END)), np.int64, len(tokens) + 1)
-            known, base, root = value[at[at >= 0]].sum(0)
-            number = np.where((at < 0) | (at >= n_words), n_words, at)
-            before = np.concatenate([[min(place.get(END, n_words), n_words)], number[:-1]])
-            rare = Counter([t for t, i in zip(tokens, at.tolist()) if i < 0])
-            rows.append((len(at), known, base, root + contexts.log10(before, number).sum(), [_key(w) for w in rare], list(rare.values())))
+            tokens = [*words(text), END]
+            at = np.fromiter((place.get(t, -1) for t in tokens), np.int64, len(tokens))
+            known, base, score = value[at].sum(0)
+            key, rare = keys[at], np.flatnonzero(at < 0)
+            key[rare] = [_key(tokens[i]) for i in rare]
+            pair = _pair_keys(np.roll(key, 1), key)  # the end token also stands before the first word
+            spot = np.searchsorted(pairs, pair)
+            found = pairs[spot] == pair
+            joined, times = np.unique(np.concatenate([key[rare], pair[~found]]), return_counts=True)
+            rows.append((len(at), known, base, score + gain[spot[found]].sum(), joined, times.astype(np.int32)))
         return pd.DataFrame(rows, columns=["tokens", "known", "base", "score", "rare", "times"])
 
-    # One row carries a text's common words, under a key of its own that no word has; one more for each rare word.
+    # One row carries a text's common words and pairs, under a key of its own that no word has; one more for each rare one.
     first = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), looked_up(F.col(text_col)).alias("x"))
     head = F.struct(F.xxhash64("row", F.lit(" ")).alias("key"), F.lit(0).alias("times"))
     tail = F.transform(F.arrays_zip("x.rare", "x.times"), lambda r: F.struct(r["rare"].alias("key"), r["times"].alias("times")))
     parts = first.select("doc_id", "row", "x.tokens", "x.known", "x.base", "x.score", F.posexplode(F.concat(F.array(head), tail)).alias("i", "w"))
     only_first = lambda c: F.when(F.col("i") == 0, F.col(c)).otherwise(0).alias(c)
     parts = parts.select("doc_id", "row", *map(only_first, ("tokens", "known", "base", "score")), F.col("w.key").alias("key"), F.col("w.times").alias("times"))
-    lexicon = model.lexicon.select(F.xxhash64("word").alias("key"), (F.col("trained") > 0).cast("int").alias("k"),
-                                   F.col("base").alias("b"), F.col("root").alias("s"))
+    rare_words = model.lexicon.where(F.col("seen") < common[0]).select(
+        F.xxhash64("word").alias("key"), (F.col("trained") > 0).cast("int").alias("k"), F.col("base").alias("b"), (F.col("root") + F.col("left")).alias("s"))
+    rare_pairs = model.pairs.where(F.col("n") < common[1]).select(
+        F.col("pair").alias("key"), F.lit(0).alias("k"), F.lit(0.0).alias("b"), F.col("gain").alias("s"))
     add = lambda own, word: F.sum(F.col(own) + F.col("times") * F.coalesce(word, F.lit(0))).alias(own)
-    return (parts.join(lexicon, "key", "left").groupBy("row", "doc_id")
+    return (parts.join(rare_words.unionByName(rare_pairs), "key", "left").groupBy("row", "doc_id")
             .agg(F.sum("tokens").alias("n_tokens"), add("known", "k"), add("base", "b"), add("score", "s"))
             .select("doc_id", "n_tokens", F.col("known").cast("bigint").alias("n_known"), F.col("base").alias("base_score"), "score"))
 
