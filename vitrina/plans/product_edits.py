@@ -5,31 +5,23 @@ An edit is rejected when its unit does not exist at that moment
 current) equal an IMEI of another unit at that moment (``imei_exists``);
 an edit with no editable key and no uploaded file changes nothing
 (``no_change``); otherwise it is ``applied``.  A delete removes the unit if
-it still exists.
-
-Outcomes depend on earlier requests only through the edited unit and the
-IMEI values involved, so requests, their units and the stored units holding
-any involved IMEI are split into connected components
-(``operators.components``) and each component is replayed in request order
-in one ``applyInPandas`` group.  The final field values are then a grouped
-"last applied value per unit and field", with no replay at all.
+it still exists.  ``plans.replay`` finds these outcomes; the final field
+values are then a grouped "last applied value per unit and field".
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import int_or_null, money_or_null
-from vitrina.operators.components import connected_components
 from vitrina.plans.product_changes import AUDIT_DELETE, AUDIT_EDIT, delete_requests
 from vitrina.plans.product_requests import EDITABLE, product_requests
+from vitrina.plans.replay import deletion_actions, edit_actions, log_actions, replay
 from vitrina.sources.tables import read_table
 
 INT_FIELDS = ["almacenamiento_gb", "garantia_meses", "bateria_salud", "bateria_ciclos"]
 MONEY_FIELDS = ["costo", "precio_lista"]
-EVENT_SCHEMA = "component string, request_id long, status string"
 
 
 def edit_requests(write_requests: DataFrame) -> DataFrame:
@@ -40,98 +32,18 @@ def edit_requests(write_requests: DataFrame) -> DataFrame:
                     "multipart", "reemplazar_fotos", "uploads", "fields")
 
 
-def _imei_value(patch: Column, key: str) -> Column:
-    v = F.element_at(patch, F.lit(key))
-    return F.when(v != "", v)
-
-
-def _checked(v: Column) -> Column:
-    """An IMEI value that takes part in uniqueness checks (not blank, not '0')."""
-    return F.when(~F.coalesce(F.trim(v).isin("", "0"), F.lit(True)), v)
-
-
-def _events(edits: DataFrame, deletes: DataFrame | None) -> DataFrame:
-    e = edits.select(
-        "request_id", F.col("producto_id").alias("unit"), F.lit("edit").alias("kind"),
-        F.map_contains_key("patch", F.lit("imei_1")).alias("has_i1"), _imei_value(F.col("patch"), "imei_1").alias("i1"),
-        F.map_contains_key("patch", F.lit("imei_2")).alias("has_i2"), _imei_value(F.col("patch"), "imei_2").alias("i2"),
-        "n_fields", "has_uploads")
-    if deletes is None:
-        return e
-    d = deletes.select("request_id", F.col("producto_id").alias("unit"), F.lit("delete").alias("kind"),
-                       F.lit(False).alias("has_i1"), F.lit(None).cast("string").alias("i1"),
-                       F.lit(False).alias("has_i2"), F.lit(None).cast("string").alias("i2"),
-                       F.lit(0).alias("n_fields"), F.lit(False).alias("has_uploads"))
-    return e.unionByName(d)
-
-
-def replay_edits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential replay of one component: 'unit' rows (stored units) and 'event' rows."""
-    units = pdf[pdf["row"] == "unit"]
-    events = pdf[pdf["row"] == "event"].sort_values("request_id")
-    imeis = {int(u.unit): [u.i1, u.i2] for u in units.itertuples(index=False)}
-
-    def usable(v):
-        return v is not None and v == v and str(v).strip() not in ("", "0")
-
-    out = []
-    for ev in events.itertuples(index=False):
-        u = int(ev.unit)
-        if u not in imeis:
-            out.append((ev.request_id, "unknown_unit" if ev.kind == "edit" else "missing"))
-            continue
-        if ev.kind == "delete":
-            del imeis[u]
-            out.append((ev.request_id, "deleted"))
-            continue
-        cur1, cur2 = imeis[u]
-        new1 = ev.i1 if ev.has_i1 else cur1
-        new2 = ev.i2 if ev.has_i2 else cur2
-        clash = False
-        for v in (new1, new2):
-            if usable(v) and any(w != u and v in (a, b) for w, (a, b) in imeis.items()):
-                clash = True
-        if clash:
-            out.append((ev.request_id, "imei_exists"))
-        elif ev.n_fields == 0 and not ev.has_uploads:
-            out.append((ev.request_id, "no_change"))
-        else:
-            imeis[u] = [new1, new2]
-            out.append((ev.request_id, "applied"))
-    comp = pdf["component"].iloc[0]
-    return pd.DataFrame([(comp, int(r), s) for r, s in out], columns=["component", "request_id", "status"])
-
-
 def edit_outcomes(edits: DataFrame, productos: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
-    """(request_id, status) of every edit (and delete) replayed in request order."""
-    ev = _events(edits, deletes)
-    ev_v = ev.withColumn("_v", F.concat(F.lit("u:"), F.col("unit").cast("string")))
-    stored = productos.select(F.col("id").alias("unit"), F.col("imei_1").alias("i1"), F.col("imei_2").alias("i2"))
-    touched_units = ev.select("unit").distinct()
-    involved = (ev.select(F.explode(F.array(_checked(F.col("i1")), _checked(F.col("i2")))).alias("imei"))
-                .unionByName(stored.join(touched_units, "unit", "left_semi")
-                             .select(F.explode(F.array(_checked(F.col("i1")), _checked(F.col("i2")))).alias("imei")))
-                .where(F.col("imei").isNotNull()).distinct())
-    holders = (stored.select("unit", F.explode(F.array(_checked(F.col("i1")), _checked(F.col("i2")))).alias("imei"))
-               .where(F.col("imei").isNotNull()).join(involved, "imei", "left_semi"))
-    edges = (ev_v.select(F.col("_v").alias("src"), F.col("_v").alias("dst"))
-             .unionByName(ev_v.select(F.col("_v").alias("src"),
-                                      F.explode(F.array(_checked(F.col("i1")), _checked(F.col("i2")))).alias("dst"))
-                          .where(F.col("dst").isNotNull()).select("src", F.concat(F.lit("i:"), F.col("dst")).alias("dst")))
-             .unionByName(holders.select(F.concat(F.lit("u:"), F.col("unit").cast("string")).alias("src"),
-                                         F.concat(F.lit("i:"), F.col("imei")).alias("dst"))))
-    comps = connected_components(edges).where(F.col("vertex").startswith("u:"))
-    comps = comps.withColumn("unit", F.substring("vertex", 3, 40).cast("long")).select("unit", "component")
-    unit_rows = stored.join(comps, "unit").select(
-        "component", F.lit("unit").alias("row"), "unit", "i1", "i2", F.lit(None).cast("long").alias("request_id"),
-        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("boolean").alias("has_i1"),
-        F.lit(None).cast("boolean").alias("has_i2"), F.lit(None).cast("int").alias("n_fields"),
-        F.lit(None).cast("boolean").alias("has_uploads"))
-    event_rows = ev.join(comps, "unit").select(
-        "component", F.lit("event").alias("row"), "unit", "i1", "i2", "request_id", "kind", "has_i1", "has_i2",
-        "n_fields", "has_uploads")
-    return (unit_rows.unionByName(event_rows).groupBy("component").applyInPandas(replay_edits, EVENT_SCHEMA)
-            .select("request_id", "status"))
+    """(request_id, status) of every edit (and delete) applied in request order."""
+    parts = [edit_actions(edits)] + ([] if deletes is None else [deletion_actions(deletes)])
+    turns = edits.select("request_id") if deletes is None else edits.select("request_id").unionByName(deletes.select("request_id"))
+    actions = log_actions(turns.withColumn("turn", F.col("request_id")), parts)
+    judged = replay(actions, productos).withColumnRenamed("turn", "request_id")
+    empty = edits.where((F.col("n_fields") == 0) & ~F.col("has_uploads")).select("request_id", F.lit(True).alias("_empty"))
+    is_edit = F.col("kind") == "edit"
+    status = (F.when(is_edit & F.col("missing"), "unknown_unit").when(F.col("missing"), "missing").when(~is_edit, "deleted")
+              .when(~F.col("applied"), "imei_exists").when(F.col("_empty"), "no_change").otherwise("applied"))
+    return judged.join(actions.select("request_id", "kind"), "request_id").join(empty, "request_id", "left").select(
+        "request_id", status.alias("status"))
 
 
 def _coerce(key: str, v: Column) -> Column:
@@ -146,11 +58,11 @@ def _coerce(key: str, v: Column) -> Column:
     return v
 
 
-def apply_patches(edits: DataFrame, outcomes: DataFrame, productos: DataFrame) -> DataFrame:
-    """productos after the applied patches: each field takes its last applied value."""
+def apply_patches(edits: DataFrame, outcomes: DataFrame, productos: DataFrame, order: str = "request_id") -> DataFrame:
+    """productos after the applied patches: each field takes its last applied value, by ``order``."""
     applied = edits.join(outcomes.where(F.col("status") == "applied"), "request_id")
-    kv = applied.select("producto_id", "request_id", "request_ts", F.explode("patch").alias("k", "v"))
-    last = kv.groupBy("producto_id", "k").agg(F.max_by("v", "request_id").alias("v"))
+    kv = applied.select("producto_id", F.col(order).alias("_turn"), F.explode("patch").alias("k", "v"))
+    last = kv.groupBy("producto_id", "k").agg(F.max_by("v", "_turn").alias("v"))
     wide = last.groupBy("producto_id").pivot("k", EDITABLE).agg(F.first("v"))
     touched = (applied.where(F.col("n_fields") > 0).groupBy("producto_id")
                .agg(F.max("request_ts").alias("_updated_at")))
