@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 
 from vitrina.plans import customers
@@ -54,3 +57,24 @@ def test_upsert_matches_sequential_model(spark, data_root, folder):
     want = sequential_upsert(reqs, stored)
     got = {tuple(r) for r in customers.upsert_customers(buyers(wr), cl).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("seed, span", [(1, 200_000), (2, 5), (3, 1)])
+def test_shared_phone_and_moving_addresses(spark, seed, span):
+    """Made-up buyers, most of them with one placeholder phone, whose customers exchange phones and e-mails."""
+    rng = random.Random(seed)
+    phones, emails, documents = ["0000000000"] * 5 + ["11", "12", "13", ""], ["a@x", "B@x", "b@X", "c@x", "", ""], ["", "", "", "1", "2", "3", "4"]
+    stored = [{"id": i, "nombre": f"n{i}", "dni_cuit": rng.choice(documents) or None, "telefono": rng.choice(phones) or None,
+               "email": rng.choice(emails) or None, "direccion": None} for i in range(1, 9)]
+    reqs = [{"request_id": i, "nombre": rng.choice(["", f"r{i}"]), "documento": rng.choice(documents), "telefono": rng.choice(phones),
+             "email": rng.choice(emails), "direccion": rng.choice(["", "street"])} for i in range(1, 61)]
+    clientes = spark.createDataFrame([tuple(c.values()) for c in stored], "id bigint, nombre string, dni_cuit string, telefono string, email string, direccion string")
+    rows = spark.createDataFrame([(*r.values(), dt.datetime(2025, 11, 3)) for r in reqs],
+                                 "request_id bigint, nombre string, documento string, telefono string, email string, direccion string, request_ts timestamp_ntz")
+    booked = {}
+    want = sequential_upsert(reqs, stored, booked)
+    bought = customers.apply_buyer_rows(rows, clientes, span)
+    after = customers.whole_table(bought, clientes).collect()
+    assert {tuple(r)[:-1] for r in after} == want
+    assert {r.id: r.n_requests for r in after} == {i: list(booked.values()).count(i) for i, *_ in want}
+    assert {r.request_id: r.buyer_id for r in bought.requests.collect()} == booked

@@ -6,28 +6,28 @@ non-blank name, phone, e-mail and address (the document never changes),
 otherwise a new customer is inserted.  Matching depends on earlier
 requests, because they insert customers and move e-mails and phones.
 
-Requests can only influence each other through shared values, so the
-requests and the stored customers holding any of their values are split
-into connected components (``operators.components``) over shared values.
-Every component is replayed in request order in one ``applyInPandas``
-group; components are independent and run in parallel.  Stored customers
-that share no value with any request pass through unchanged.
+``buyer_customers`` finds all matches from timelines of who held a value when
+(``operators.holders``).  A phone or a customer that a large share of requests
+share is cut by turns, so no group grows with the log.  The final customers
+are then a grouped "last value given per customer and field".
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators.components import connected_components
+from vitrina.operators.holders import SPAN, lowest_holders
 from vitrina.operators.ids import assign_ids, max_id, with_base
+from vitrina.operators.timelines import with_earlier
 from vitrina.plans.sale_requests import buyers
 from vitrina.sources.tables import read_table
 
 FIELDS = ["nombre", "dni_cuit", "telefono", "email", "direccion"]
-REPLAY_SCHEMA = ("id long, turn long, origin_request_id long, nombre string, dni_cuit string, "
-                 "telefono string, email string, direccion string, requests array<long>")
+#: Added customers are numbered above every stored id by the turn that added them.
+NEW = 1 << 62
 
 
 def _request_rows(buyer_rows: DataFrame) -> DataFrame:
@@ -36,119 +36,114 @@ def _request_rows(buyer_rows: DataFrame) -> DataFrame:
 
     turn = F.col("turn") if "turn" in buyer_rows.columns else F.col("request_id")
     return buyer_rows.select(
-        "request_id", turn.alias("turn"), *[blank_null(c).alias(c) for c in ("nombre", "documento", "telefono", "email", "direccion")])
-
-
-def _key_edges(df: DataFrame, vertex: str, cols: dict[str, str]) -> DataFrame:
-    parts = [df.where(F.col(c).isNotNull()).select(F.col(vertex).alias("src"),
-                                                   F.concat(F.lit(k + ":"), F.lower(F.col(c))).alias("dst"))
-             for k, c in cols.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential replay of one component: rows with kind 'c' (stored) and 'r' (request)."""
-    stored = pdf[pdf["kind"] == "c"]
-    reqs = pdf[pdf["kind"] == "r"].sort_values("turn")
-    state: dict = {}
-    index = {"d": {}, "e": {}, "t": {}}
-    key_field = {"d": "dni_cuit", "e": "email", "t": "telefono"}
-
-    def add_keys(cid):
-        for k, f in key_field.items():
-            v = state[cid][f]
-            if v is not None:
-                index[k].setdefault(v.lower(), set()).add(cid)
-
-    def drop_key(cid, k):
-        v = state[cid][key_field[k]]
-        if v is not None:
-            index[k].get(v.lower(), set()).discard(cid)
-
-    for row in stored.itertuples(index=False):
-        cid = (0, int(row.cid))
-        state[cid] = {f: getattr(row, f) for f in FIELDS}
-        state[cid].update(origin=None, requests=[])
-        add_keys(cid)
-    for row in reqs.itertuples(index=False):
-        match = None
-        for k, val in (("d", row.documento), ("e", row.email), ("t", row.telefono)):
-            if val is not None:
-                holders = index[k].get(val.lower())
-                if holders:
-                    match = min(holders)
-                    break
-        if match is not None:
-            for f, val in (("nombre", row.nombre), ("telefono", row.telefono), ("email", row.email),
-                           ("direccion", row.direccion)):
-                if val is not None:
-                    k = {"telefono": "t", "email": "e"}.get(f)
-                    if k:
-                        drop_key(match, k)
-                    state[match][f] = val
-                    if k:
-                        index[k].setdefault(val.lower(), set()).add(match)
-        else:
-            match = cid = (1, int(row.turn))
-            state[cid] = {"nombre": row.nombre, "dni_cuit": row.documento, "telefono": row.telefono,
-                          "email": row.email, "direccion": row.direccion, "origin": int(row.rid), "requests": []}
-            add_keys(cid)
-        state[match]["requests"].append(int(row.rid))
-    out = [{"id": None if new else number, "turn": number if new else None, "origin_request_id": c["origin"],
-            "requests": c["requests"], **{f: c[f] for f in FIELDS}}
-           for (new, number), c in sorted(state.items()) if c["requests"]]
-    return pd.DataFrame(out, columns=["id", "turn", "origin_request_id", *FIELDS, "requests"])
-
-
-def changed_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
-    """Every customer that a request matched or added, as it is after all requests.
-
-    Columns: id, origin_request_id (NULL for stored customers), the fields,
-    ``requests`` (the ids of its requests) and ``created_at`` (the time of
-    the adding request).  Requests apply by ``turn`` where ``buyer_rows`` has
-    that column, else by request_id.
+        "request_id", "request_ts", turn.alias("turn"), *[blank_null(c).alias(c) for c in ("nombre", "documento", "telefono", "email", "direccion")])
+
+
+def _keys(documento: str, email: str, telefono: str) -> Column:
+    """The values that a buyer or customer can be found by, each marked with its kind, in the order of matching."""
+    return F.array(*[F.concat(F.lit(k), F.lower(F.col(c))) for k, c in (("d", documento), ("e", email), ("t", telefono))])
+
+
+def _without_zeros(booked: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with the ``columns`` of a request that adds a customer emptied where they are '0'."""
+    adds = F.col("who") == F.col("turn") + NEW
+    return booked.withColumns({c: F.when(~adds | (F.col(c) != "0"), F.col(c)) for c in columns})
+
+
+def buyer_customers(reqs: DataFrame, clientes: DataFrame, span: int = SPAN, zero_is_blank: bool = False) -> DataFrame:
+    """(turn, who) of every request: a stored customer's id, or ``NEW`` plus the turn of the request that added them.
+
+    Assumes a customer for each request, follows from it who held which
+    e-mail and phone when, looks every request up again, and repeats until
+    nothing changes.  A request depends on earlier turns alone, so only the
+    true answer agrees with itself.
+    """
+    turns = reqs.agg(F.max("turn")).first()[0] or 0
+    probes = reqs.select("turn", F.explode(_keys("documento", "email", "telefono")).alias("key")).where("key is not null")
+    stored = (clientes.select(F.col("id").alias("who"), F.explode(_keys("dni_cuit", "email", "telefono")).alias("key"))
+              .join(probes.select("key").distinct(), "key", "left_semi").checkpoint())
+    mine = reqs.select("turn", *[F.col(c).alias(f"_{c}") for c in ("documento", "email", "telefono")])
+    values = ["email", "telefono"]
+
+    def ids(rows: DataFrame) -> DataFrame:
+        """Documents first, then e-mails, then phones; without any, the request adds a customer."""
+        best = rows.groupBy("turn").agg(F.min_by("who", F.substring("key", 1, 1)).alias("who"))
+        return reqs.select("turn").join(best, "turn", "left").withColumn("who", F.coalesce("who", F.lit(NEW) + F.col("turn")))
+
+    assumed = ids(probes.join(stored.groupBy("key").agg(F.min("who").alias("who")), "key")).checkpoint()
+    while True:
+        matched = assumed.where(F.col("who") < NEW).select("who").distinct()
+        unchanged = stored.join(matched, "who", "left_anti").unionByName(stored.where(F.col("key").startswith("d"))).groupBy("key").agg(
+            F.min("who").alias("who")).select("key", "who", F.lit(0).cast("bigint").alias("since"), F.lit(None).cast("bigint").alias("until"))
+        known = mine.join(assumed, "turn")
+        if zero_is_blank:
+            known = _without_zeros(known, ["_documento", "_email", "_telefono"])
+        added = known.where(F.col("who") == F.col("turn") + NEW).where("_documento is not null").select(
+            F.concat(F.lit("d"), F.lower("_documento")).alias("key"), "who", F.col("turn").alias("since"), F.lit(None).cast("bigint").alias("until"))
+
+        def written(value: str, kind: str) -> Column:
+            return F.when(F.col(value).isNotNull(), F.struct(F.concat(F.lit(kind), F.lower(value)).alias("key"), F.col("turn").alias("since")))
+
+        start = clientes.join(matched, clientes["id"] == matched["who"]).select("who", F.lit(0).cast("bigint").alias("turn"), *values)
+        writes = start.unionByName(known.select("who", "turn", *[F.col(f"_{c}").alias(c) for c in values])).select(
+            "who", "turn", *[written(c, c[0]).alias(c) for c in values])
+        ended = with_earlier(writes, "who", lasts=values, turns=turns, span=span)
+        lasting = writes.groupBy("who").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("turn"))).alias(c) for c in values])
+        holds = unchanged.unionByName(added)
+        for c in values:
+            holds = holds.unionByName(ended.where(F.col(c).isNotNull() & F.col(f"{c}_before").isNotNull()).select(
+                f"{c}_before.key", "who", f"{c}_before.since", F.col("turn").alias("until")))
+            holds = holds.unionByName(lasting.where(F.col(c).isNotNull()).select(
+                f"{c}.key", "who", f"{c}.since", F.lit(None).cast("bigint").alias("until")))
+        found = ids(lowest_holders(holds, probes, turns, span)).join(assumed.select("turn", F.col("who").alias("_assumed")), "turn").checkpoint()
+        assumed = found.select("turn", "who")
+        if not found.where("who <> _assumed").take(1):
+            return assumed
+
+
+class BoughtBy(NamedTuple):
+    """``customers``: each matched or added customer as all requests leave them.  ``requests``: request_id, buyer_id, added_by."""
+
+    customers: DataFrame
+    requests: DataFrame
+
+
+def apply_buyer_rows(buyer_rows: DataFrame, clientes: DataFrame, span: int = SPAN, zero_is_blank: bool = False) -> BoughtBy:
+    """Match, update and add customers for buyers in order (by ``turn`` where there is one, else by request_id).
+
+    The customers have id, origin_request_id (the adding request, null for
+    stored ones), the fields, n_requests and created_at (of added ones).
+    With ``zero_is_blank`` an added customer has no field that is just '0'.
     """
-    reqs = _request_rows(buyer_rows)
-    req_v = reqs.withColumn("_v", F.concat(F.lit("r:"), F.col("request_id").cast("string")))
-    key_edges = _key_edges(req_v, "_v", {"d": "documento", "e": "email", "t": "telefono"})
-    wanted_keys = key_edges.select("dst").distinct()
-    # A request without any key still inserts a customer: it is its own component.
-    req_edges = key_edges.unionByName(req_v.select(F.col("_v").alias("src"), F.col("_v").alias("dst")))
-    cust = clientes.withColumn("_v", F.concat(F.lit("c:"), F.col("id").cast("string")))
-    cust_edges = _key_edges(cust, "_v", {"d": "dni_cuit", "e": "email", "t": "telefono"}).join(
-        wanted_keys, "dst", "left_semi")
-    comps = connected_components(req_edges.unionByName(cust_edges))
-    members = comps.where(F.col("vertex").startswith("r:") | F.col("vertex").startswith("c:"))
-    req_side = (reqs.withColumn("vertex", F.concat(F.lit("r:"), F.col("request_id").cast("string")))
-                .join(members, "vertex")
-                .select("component", F.lit("r").alias("kind"), F.col("request_id").alias("rid"), "turn",
-                        F.lit(None).cast("long").alias("cid"), "nombre", "documento", "telefono", "email",
-                        "direccion", F.lit(None).cast("string").alias("dni_cuit")))
-    cust_side = (cust.withColumnRenamed("_v", "vertex").join(members, "vertex")
-                 .select("component", F.lit("c").alias("kind"), F.lit(None).cast("long").alias("rid"),
-                     F.lit(None).cast("long").alias("turn"),
-                         F.col("id").alias("cid"), "nombre", F.lit(None).cast("string").alias("documento"),
-                         "telefono", "email", "direccion", "dni_cuit"))
-    replayed = req_side.unionByName(cust_side).groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
-    replayed = replayed.checkpoint()
-    new_rows = replayed.where(F.col("id").isNull())
-    new_ids = assign_ids(with_base(new_rows, max_id(clientes)), [F.col("turn")], F.col("_max_id"), "new_id")
-    times = buyer_rows.select(F.col("request_id").alias("origin_request_id"), F.col("request_ts").alias("created_at"))
-    created = (new_ids.join(times, "origin_request_id")
-               .select(F.col("new_id").alias("id"), "origin_request_id", *FIELDS, "requests", "created_at"))
-    matched = replayed.where(F.col("id").isNotNull()).select("id", "origin_request_id", *FIELDS, "requests")
-    return matched.unionByName(created, allowMissingColumns=True)
+    reqs = _request_rows(buyer_rows).checkpoint()
+    booked = reqs.join(buyer_customers(reqs, clientes, span, zero_is_blank), "turn")
+    fields = ["nombre", "telefono", "email", "direccion"]
+    if zero_is_blank:
+        booked = _without_zeros(booked, ["documento", *fields])
+    merged = booked.groupBy("who").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.min_by(F.struct("turn", "request_id", "documento", "request_ts"), "turn").alias("first"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("turn"))).alias(c) for c in fields]).checkpoint()
+    new = assign_ids(with_base(merged.where(F.col("who") >= NEW), max_id(clientes)), [F.col("who")], F.col("_max_id"), "id").select(
+        "who", "id", F.col("first.request_id").alias("origin_request_id"), F.col("first.documento").alias("dni_cuit"), *fields,
+        "n_requests", F.col("first.request_ts").alias("created_at")).checkpoint()
+    old = merged.where(F.col("who") < NEW).join(clientes.select(F.col("id").alias("who"), "dni_cuit", *[F.col(c).alias(f"_{c}") for c in fields]), "who")
+    old = old.select(F.col("who").alias("id"), "dni_cuit", *[F.coalesce(c, f"_{c}").alias(c) for c in fields], "n_requests")
+    added_by = booked.join(new.select("who", "id", F.col("origin_request_id").alias("added_by")), "who", "left")
+    order = ["id", "origin_request_id", *FIELDS, "n_requests", "created_at"]
+    return BoughtBy(new.select(order).unionByName(old, allowMissingColumns=True).checkpoint(),
+                    added_by.select("request_id", F.coalesce("id", "who").alias("buyer_id"), "added_by").checkpoint())
+
+
+def whole_table(bought: BoughtBy, clientes: DataFrame) -> DataFrame:
+    """Every customer, matched or not, with the columns of ``BoughtBy.customers``; n_requests is 0 where none matched."""
+    untouched = clientes.join(bought.customers.select("id"), "id", "left_anti").select(
+        "id", F.lit(None).cast("long").alias("origin_request_id"), *FIELDS, F.lit(0).cast("bigint").alias("n_requests"))
+    return untouched.unionByName(bought.customers.drop("created_at"))
 
 
 def upsert_customers(buyer_rows: DataFrame, clientes: DataFrame) -> DataFrame:
     """(id, origin_request_id, nombre, dni_cuit, telefono, email, direccion) of every resulting customer."""
-    changed = changed_customers(buyer_rows, clientes).select("id", "origin_request_id", *FIELDS)
-    untouched = clientes.join(changed.select("id"), "id", "left_anti").select(
-        "id", F.lit(None).cast("long").alias("origin_request_id"), *FIELDS)
-    return untouched.unionByName(changed)
+    return whole_table(apply_buyer_rows(buyer_rows, clientes), clientes).drop("n_requests")
 
 
 def changed_customer_rows(changed: DataFrame, clientes: DataFrame) -> DataFrame:
@@ -160,7 +155,7 @@ def changed_customer_rows(changed: DataFrame, clientes: DataFrame) -> DataFrame:
 
 
 def updated_customer_table(changed: DataFrame, clientes: DataFrame) -> DataFrame:
-    """The whole customer table after ``changed_customers``."""
+    """The whole customer table after ``apply_buyer_rows``, given its customers."""
     return clientes.join(changed.select("id"), "id", "left_anti").select(*clientes.columns).unionByName(
         changed_customer_rows(changed, clientes))
 

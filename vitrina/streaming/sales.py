@@ -79,8 +79,8 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
         tables = current_tables(spark, data_dir, folders)
         results, _ = post_sales(fresh, tables["productos"], tables["ventas"], order=arrival)
         results = results.checkpoint()
-        changed = apply_buyers(fresh, tables["clientes"], arrival)
-        outputs = posting_outputs(fresh, results, tables, changed)
+        bought = apply_buyers(fresh, tables["clientes"], arrival)
+        outputs = posting_outputs(fresh, results, tables, bought)
         sold_or_new = outputs["productos"].join(
             outputs["venta_items"].select(F.col("producto_id").alias("id")).unionByName(
                 outputs["inventario_movimientos"].where(F.col("tipo") == "permuta_ingreso")
@@ -88,7 +88,7 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
         publish_batch({"results": results, "ventas": outputs["ventas"], "venta_items": outputs["venta_items"],
                        "inventario_movimientos": outputs["inventario_movimientos"], "pagos": outputs["pagos"],
                        "productos_changed": sold_or_new,
-                       "clientes_changed": changed_customer_rows(changed, tables["clientes"]), "rejects": outputs["rejects"]},
+                       "clientes_changed": changed_customer_rows(bought.customers, tables["clientes"]), "rejects": outputs["rejects"]},
                       os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(post_batch).option("checkpointLocation", checkpoint)
