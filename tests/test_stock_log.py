@@ -78,7 +78,7 @@ def result(after):
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_stock_equals_one_at_a_time(spark, data_root, folder):
     log, units = (read_table(spark, f"{data_root}/{folder}", t) for t in ("write_requests", "productos"))
-    after = stock_log.stock_after(log, units).checkpoint()
+    after = stock_log.stock_after(log, units, stock_log.judge(log, units)).checkpoint()
     assert result(after) == one_at_a_time(log, units)
     ids = [r.id for r in after.select("id").collect()]
     assert len(ids) == len(set(ids)) and after.columns == [*units.columns, "added_by"]
@@ -126,9 +126,9 @@ def test_contested_units_and_imeis(spark, seed, span):
     stored = [{"id": i, "status_stock": ["disponible", "vendido", None][i % 3], "imei_1": imeis[i % 8], "imei_2": imeis[(i * 3) % 8]}
               for i in range(1, 7)]
     units = spark.createDataFrame([tuple(u.get(f.name) for f in PRODUCTOS) for u in stored], PRODUCTOS)
-    assert result(stock_log.stock_after(log, units, span=span)) == one_at_a_time(log, units)
+    assert result(stock_log.stock_after(log, units, stock_log.judge(log, units, span=span))) == one_at_a_time(log, units)
 
 
 def test_empty_log_and_empty_stock(spark):
     log, units = spark.createDataFrame([], WRITE_REQUESTS), spark.createDataFrame([], PRODUCTOS)
-    assert stock_log.stock_after(log, units).count() == 0
+    assert stock_log.stock_after(log, units, stock_log.judge(log, units)).count() == 0

@@ -78,14 +78,14 @@ def _taken(moves: DataFrame, probes: DataFrame, turns: int, span: int) -> DataFr
     return seen.groupBy("turn").agg(*[F.bool_or(held & (F.col("slot") == i)).alias(f"taken_{i}") for i in (1, 2)])
 
 
-def replay(actions: DataFrame, productos: DataFrame, span: int = SPAN) -> DataFrame:
+def replay(actions: DataFrame, productos: DataFrame, span: int = SPAN, last_id: int | None = None) -> DataFrame:
     """(turn, applied, missing, unavailable, taken_1, taken_2) of every action, as if applied one by one.
 
-    Added units get the next ids above the largest stored one, and later
-    actions may name them.
+    Added units get the next ids above ``last_id``, by default the largest
+    stored one, and later actions may name them.
     """
     numbers = actions.agg(F.max("turn").alias("turns"), F.max(F.array_max("units")).alias("unit")).first()
-    top = max_id(productos).first()[0]
+    top = max_id(productos).first()[0] if last_id is None else last_id
     turns, names_new = numbers["turns"] or 0, (numbers["unit"] or 0) > top
     asked = actions.select("turn", "kind", "one", "two", "status", F.explode("units").alias("unit"))
 

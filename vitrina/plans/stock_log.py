@@ -7,10 +7,12 @@ since the last change of status, and deletions.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators.ids import assign_ids, max_id, with_base
+from vitrina.operators.ids import assign_ids, max_id
 from vitrina.operators.timelines import SPAN
 from vitrina.plans.posting import trade_in_unit
 from vitrina.plans.product_changes import created_unit, delete_requests, intake_values
@@ -41,19 +43,34 @@ def sale_actions(write_requests: DataFrame) -> DataFrame:
         F.struct(F.lit(AVAILABLE)).alias("status"))
 
 
-def stock_after(write_requests: DataFrame, productos: DataFrame, order: list[str] | None = None, span: int = SPAN) -> DataFrame:
-    """The whole ``productos`` table after the log, with ``added_by``: the request that added a unit, null for stored ones."""
+class Judged(NamedTuple):
+    """A log's requests with their outcomes.  ``actions`` has the columns of ``replay.log_actions`` and ``replay.replay``."""
+
+    actions: DataFrame
+    edits: DataFrame
+    created: DataFrame
+
+
+def judge(write_requests: DataFrame, productos: DataFrame, order: list[str] | None = None, span: int = SPAN,
+          last_id: int | None = None) -> Judged:
+    """Every sale, creation, edit and deletion of the log, judged as if applied one by one in ``order``."""
     edits, created = edit_requests(write_requests), intake_values(creation_requests(write_requests))
-    turns = request_turns(write_requests, order)
-    actions = log_actions(turns, [sale_actions(write_requests), creation_actions(created), edit_actions(edits),
-                                  deletion_actions(delete_requests(write_requests))])
-    outcomes = replay(actions, productos, span).where("applied").select("turn")
-    applied = actions.join(outcomes, "turn").select("request_id", "turn", "kind", "units", "adds", "status").checkpoint()
+    actions = log_actions(request_turns(write_requests, order), [
+        sale_actions(write_requests), creation_actions(created), edit_actions(edits), deletion_actions(delete_requests(write_requests))])
+    return Judged(actions.join(replay(actions, productos, span, last_id), "turn").checkpoint(), edits, created)
+
+
+def stock_after(write_requests: DataFrame, productos: DataFrame, judged: Judged, last_id: int | None = None) -> DataFrame:
+    """The whole ``productos`` table after the log, with ``added_by``: the request that added a unit, null for stored ones.
 
+    ``last_id`` is the largest id ever given, if it is no longer in stock.
+    """
+    edits, created, applied = judged.edits, judged.created, judged.actions.where("applied")
     turn_of = applied.where("adds").select("request_id", "turn")
     added = trade_ins(write_requests).join(turn_of, "request_id").select("turn", F.col("request_id").alias("added_by"), *trade_in_unit()).unionByName(
         created.join(turn_of, "request_id").select("turn", F.col("request_id").alias("added_by"), *created_unit()))
-    added = assign_ids(with_base(added, max_id(productos)), [F.col("turn")], F.col("_max_id"), "id").checkpoint()
+    last_id = max_id(productos).first()[0] if last_id is None else last_id
+    added = assign_ids(added, [F.col("turn")], last_id, "id").checkpoint()
     whole = productos.unionByName(added.select(*productos.columns))
 
     emptied = F.transform_values("patch", lambda k, v: F.when(k.isin("imei_1", "imei_2") & (F.trim(v) == ""), "").otherwise(v))
@@ -75,6 +92,7 @@ def stock_after(write_requests: DataFrame, productos: DataFrame, order: list[str
 
 def stock_after_write_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit in stock after the whole write log; added ones are named by the request that added them."""
-    after = stock_after(read_table(spark, data_dir, "write_requests"), read_table(spark, data_dir, "productos"))
+    log, productos = read_table(spark, data_dir, "write_requests"), read_table(spark, data_dir, "productos")
+    after = stock_after(log, productos, judge(log, productos))
     return after.select(F.when(F.col("added_by").isNull(), F.col("id")).alias("producto_id"), F.col("added_by").alias("nuevo_por"),
                         "status_stock", "imei_1", "imei_2")

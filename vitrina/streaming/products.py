@@ -1,113 +1,105 @@
 """Applying product create, edit, delete and image requests as they land.
 
-The write log is read as a stream and replays are dropped by request_id.
-Each micro-batch is applied to the stored units plus the changes of earlier
-micro-batches: creations go through the endpoint rules and the ordered IMEI
-claims, edits and deletes are replayed together per connected component,
-and uploaded files of applied edits become image rows.  A batch writes its
-outcomes and its unit changes (upserted rows, deleted ids, new images)
-under its batch id and marks the folder complete last, so a restart
-rewrites an unfinished batch instead of repeating it.
-
-Within one micro-batch, creations are checked against the units as they
-stood before the batch; edits and deletes of the same batch see each other
-in request order.
+The write log is read as a stream and replays are dropped by request_id, with
+the ids seen kept in an on-disk state store.  Each micro-batch is applied in
+arrival order to the shop as the batch before left it, creations, edits and
+deletions judged together (``plans.stock_log``).
+
+A batch writes, under its batch id: the outcome of each request, and every
+unit and image that differs from the stored tables by then.  So a batch reads
+the stored tables and one earlier batch, however many there were.  The folder
+is marked complete last: a restart rewrites an unfinished batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrina.plans.images import register_uploads
 from vitrina.plans.posting import complete_attempt, publish_batch
-from vitrina.plans.product_changes import delete_requests, intake, new_units
-from vitrina.plans.product_edits import apply_patches, edit_outcomes, edit_requests
 from vitrina.plans.product_requests import PRODUCT_ENDPOINT
-from vitrina.sources.schemas import PRODUCTOS, WRITE_REQUESTS
+from vitrina.plans.stock_log import Judged, judge, stock_after
+from vitrina.sources.schemas import PRODUCTOS, PRODUCTOS_IMAGENES, WRITE_REQUESTS
 from vitrina.sources.tables import matching_paths, read_table
-from vitrina.streaming.common import run_available, scratch_folder, stream_source_path
+from vitrina.streaming.common import disk_state, previous_batch, run_available, scratch_folder, stream_source_path
 
 OUTCOME_SCHEMA = "request_id bigint, kind string, outcome string"
-
-
-def _batches(spark: SparkSession, out_dir: str, before: int) -> list[tuple[int, str]]:
-    """(batch id, complete attempt folder) of the published batches below ``before``."""
-    found = []
-    for folder in matching_paths(spark, os.path.join(out_dir, "batch=*")):
-        bid = int(folder.rsplit("=", 1)[1])
-        attempt = complete_attempt(spark, folder)
-        if bid < before and attempt is not None:
-            found.append((bid, attempt))
-    return sorted(found)
-
-
-def current_units(spark: SparkSession, data_dir: str, batches: list[tuple[int, str]]) -> DataFrame:
-    """Stored units with the upserts and deletions of completed micro-batches (latest batch wins)."""
-    base = read_table(spark, data_dir, "productos")
-    if not batches:
-        return base
-    ups = [spark.read.schema(PRODUCTOS).parquet(os.path.join(f, "upserts")).withColumn("_b", F.lit(b))
-           for b, f in batches]
-    dels = [spark.read.schema("id bigint").parquet(os.path.join(f, "deleted")).withColumn("_b", F.lit(b))
-            for b, f in batches]
-    upserts = ups[0]
-    for u in ups[1:]:
-        upserts = upserts.unionByName(u)
-    deleted = dels[0]
-    for d in dels[1:]:
-        deleted = deleted.unionByName(d)
-    latest = Window.partitionBy("id").orderBy(F.col("_b").desc())
-    last_up = upserts.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
-    last_del = deleted.groupBy("id").agg(F.max("_b").alias("_db"))
-    live_up = last_up.join(last_del, "id", "left").where(F.col("_db").isNull() | (F.col("_b") > F.col("_db")))
-    kept = base.join(upserts.select("id"), "id", "left_anti").join(deleted.select("id"), "id", "left_anti")
-    return kept.unionByName(live_up.drop("_b", "_db"))
-
-
-def apply_product_batch(spark: SparkSession, batch: DataFrame, units: DataFrame, imagenes: DataFrame,
-                        out_folder: str) -> None:
-    created, _ = intake(batch, units)
-    fresh_units = new_units(created, units)
-    edits = edit_requests(batch)
-    dels = delete_requests(batch)
-    outcomes = edit_outcomes(edits, units, dels).checkpoint()
-    patched = apply_patches(edits, outcomes.where(F.col("status") != "deleted"), units)
-    touched = edits.join(outcomes.where(F.col("status") == "applied"), "request_id").select(
-        F.col("producto_id").alias("id")).distinct()
-    deleted = dels.join(outcomes.where(F.col("status") == "deleted"), "request_id").select(
-        F.col("producto_id").alias("id")).distinct()
-    results = (created.select("request_id", F.lit("product_create").alias("kind"),
-                              F.coalesce("reason", F.lit("accepted")).alias("outcome"))
-               .unionByName(edits.join(outcomes, "request_id").select(
-                   "request_id", F.lit("product_edit").alias("kind"), F.col("status").alias("outcome")))
-               .unionByName(dels.join(outcomes, "request_id").select(
-                   "request_id", F.lit("product_delete").alias("kind"),
-                   F.when(F.col("status") == "deleted", "deleted").otherwise("missing").alias("outcome"))))
-    publish_batch({"outcomes": results,
-                   "upserts": patched.join(touched, "id", "left_semi").unionByName(fresh_units),
-                   "deleted": deleted,
-                   "images": register_uploads(batch, units, imagenes)}, out_folder)
+ARRIVAL = ["received_at", "request_id"]
+CHANGED_UNITS = T.StructType([*PRODUCTOS, T.StructField("gone", T.BooleanType())])
+KINDS = {"POST": "product_create", "PUT": "product_edit", "DELETE": "product_delete"}
+
+
+def current_shop(spark: SparkSession, data_dir: str, batch: str | None) -> tuple[DataFrame, DataFrame, int]:
+    """(units, images, largest id ever given) after the micro-batch in folder ``batch``; None for the stored tables."""
+    units, images = read_table(spark, data_dir, "productos"), read_table(spark, data_dir, "productos_imagenes")
+    ids = units.select("id")
+    if batch is not None:
+        changed = spark.read.schema(CHANGED_UNITS).parquet(os.path.join(batch, "units"))
+        new_images = spark.read.schema(PRODUCTOS_IMAGENES).parquet(os.path.join(batch, "images"))
+        owners = spark.read.schema("producto_id bigint").parquet(os.path.join(batch, "image_owners"))
+        ids = ids.unionByName(changed.select("id"))
+        units = units.join(changed.select("id"), "id", "left_anti").select(*PRODUCTOS.names).unionByName(
+            changed.where("not gone").select(*PRODUCTOS.names))
+        images = images.join(owners, "producto_id", "left_anti").select(*PRODUCTOS_IMAGENES.names).unionByName(new_images)
+    return units, images, ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def request_outcomes(batch: DataFrame, judged: Judged) -> DataFrame:
+    """(request_id, kind, outcome): invalid, unknown_unit, imei_exists, no_change or applied."""
+    empty = judged.edits.where((F.col("n_fields") == 0) & ~F.col("has_uploads")).select("request_id", F.lit(True).alias("_empty"))
+    taken = F.col("taken_1") | F.col("taken_2")
+    outcome = (F.when(~F.coalesce("valid", F.lit(False)), "invalid").when(F.col("missing"), "unknown_unit").when(taken, "imei_exists")
+               .when(F.col("_empty"), "no_change").otherwise("applied"))
+    kind = F.create_map(*[F.lit(v) for pair in KINDS.items() for v in pair])[F.col("metodo")]
+    return (batch.where(kind.isNotNull()).select("request_id", kind.alias("kind"))
+            .join(judged.actions.drop("kind"), "request_id", "left").join(empty, "request_id", "left")
+            .select("request_id", "kind", outcome.alias("outcome")))
+
+
+def apply_product_batch(batch: DataFrame, shop: tuple[DataFrame, DataFrame, int], before: DataFrame | None,
+                        owners_before: DataFrame | None, out_folder: str) -> None:
+    """Publish the outcomes of ``batch`` and all that differs from the stored tables after it.
+
+    ``before`` and ``owners_before`` are the changed units and image owners that the batch before published.
+    """
+    units, images, last_id = shop
+    judged = judge(batch, units, ARRIVAL, last_id=last_id)
+    applied = judged.actions.where("applied")
+    after = stock_after(batch, units, judged, last_id).checkpoint()
+    touched = applied.select(F.explode("units").alias("id")).unionByName(after.where("added_by is not null").select("id"))
+    touched = (touched if before is None else touched.unionByName(before.select("id"))).distinct().checkpoint()
+    changed = touched.join(after.drop("added_by").withColumn("gone", F.lit(False)), "id", "left").withColumn(
+        "gone", F.coalesce("gone", F.lit(True))).select(*PRODUCTOS.names, "gone")
+
+    deleted = applied.where("kind = 'delete'").select(F.explode("units").alias("producto_id"))
+    uploads = judged.edits.where(F.col("multipart") & F.col("has_uploads")).join(applied.select("request_id", "turn"), "request_id")
+    uploaded = register_uploads(uploads, images).select(
+        F.col("new_image_id").alias("id"), "producto_id", "url", "es_principal", F.lit(None).cast("int").alias("orden")).checkpoint()
+    owners = uploads.select("producto_id").unionByName(deleted)
+    owners = (owners if owners_before is None else owners.unionByName(owners_before)).distinct().checkpoint()
+    kept = images.join(owners, "producto_id", "left_semi").join(uploads.select("producto_id"), "producto_id", "left_anti")
+    publish_batch({"outcomes": request_outcomes(batch, judged), "units": changed, "image_owners": owners,
+                   "images": kept.select(*PRODUCTOS_IMAGENES.names).unionByName(uploaded).join(deleted, "producto_id", "left_anti")
+                   .select(*PRODUCTOS_IMAGENES.names)}, out_folder)
 
 
 def start_product_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
                          available_now: bool = True):
-    source = stream_source_path(data_dir, "write_requests")
-    stream = (spark.readStream.schema(WRITE_REQUESTS).parquet(source)
+    disk_state(spark)
+    stream = (spark.readStream.schema(WRITE_REQUESTS).parquet(stream_source_path(data_dir, "write_requests"))
               .where(F.col("endpoint") == PRODUCT_ENDPOINT).dropDuplicates(["request_id"]))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        done = _batches(spark, out_dir, batch_id)
-        seen = [os.path.join(f, "outcomes") for _, f in done]
-        fresh = batch
-        if seen:
-            fresh = batch.join(spark.read.schema(OUTCOME_SCHEMA).parquet(*seen).select("request_id"), "request_id",
-                               "left_anti")
-        fresh = fresh.checkpoint()
-        units = current_units(spark, data_dir, done).checkpoint()
-        apply_product_batch(spark, fresh, units, read_table(spark, data_dir, "productos_imagenes"),
+        last = previous_batch(spark, out_dir, batch_id)
+        before = owners = None
+        if last is not None:
+            before = spark.read.schema("id bigint").parquet(os.path.join(last, "units"))
+            owners = spark.read.schema("producto_id bigint").parquet(os.path.join(last, "image_owners"))
+        apply_product_batch(batch.checkpoint(), current_shop(spark, data_dir, last), before, owners,
                             os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
@@ -115,12 +107,28 @@ def start_product_stream(spark: SparkSession, data_dir: str, out_dir: str, check
     return writer.start()
 
 
-def product_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the write log's product requests as a stream (to completion); one outcome row per request."""
+def published(spark: SparkSession, out_dir: str) -> list[str]:
+    """The complete folder of every micro-batch, in order."""
+    found = sorted(matching_paths(spark, os.path.join(out_dir, "batch=*")), key=lambda f: int(f.rsplit("=", 1)[1]))
+    return [a for a in (complete_attempt(spark, f) for f in found) if a is not None]
+
+
+def _run(spark: SparkSession, data_dir: str) -> list[str]:
     run = scratch_folder(spark, "products")
     out = os.path.join(run, "out")
     run_available(start_product_stream(spark, data_dir, out, os.path.join(run, "checkpoint")))
-    folders = [os.path.join(f, "outcomes") for _, f in _batches(spark, out, 1 << 62)]
-    if not folders:
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(*folders)
+    return published(spark, out)
+
+
+def product_change_stream_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every product request of the log, applied as a stream until it is used up."""
+    folders = [os.path.join(f, "outcomes") for f in _run(spark, data_dir)]
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], OUTCOME_SCHEMA)
+
+
+def product_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units in stock, with their number of images, after the log's product requests were applied as a stream."""
+    folders = _run(spark, data_dir)
+    units, images, _ = current_shop(spark, data_dir, folders[-1] if folders else None)
+    counts = images.groupBy(F.col("producto_id").alias("id")).agg(F.count(F.lit(1)).alias("n_images"))
+    return units.join(counts, "id", "left").withColumn("n_images", F.coalesce("n_images", F.lit(0)))
