@@ -89,12 +89,12 @@ def buyer_customers(reqs: DataFrame, clientes: DataFrame, span: int = SPAN, zero
             "who", "turn", *[written(c, c[0]).alias(c) for c in values])
         ended = with_earlier(writes, "who", lasts=values, turns=turns, span=span)
         lasting = writes.groupBy("who").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("turn"))).alias(c) for c in values])
+        forever = F.lit(None).cast("bigint")
+        past = F.array(*[F.when(F.col(c).isNotNull(), F.struct(f"{c}_before.key", f"{c}_before.since", F.col("turn").alias("until"))) for c in values])
+        present = F.array(*[F.struct(f"{c}.key", f"{c}.since", forever.alias("until")) for c in values])
         holds = unchanged.unionByName(added)
-        for c in values:
-            holds = holds.unionByName(ended.where(F.col(c).isNotNull() & F.col(f"{c}_before").isNotNull()).select(
-                f"{c}_before.key", "who", f"{c}_before.since", F.col("turn").alias("until")))
-            holds = holds.unionByName(lasting.where(F.col(c).isNotNull()).select(
-                f"{c}.key", "who", f"{c}.since", F.lit(None).cast("bigint").alias("until")))
+        for rows in (ended.select("who", F.explode(past).alias("hold")), lasting.select("who", F.explode(present).alias("hold"))):
+            holds = holds.unionByName(rows.where("hold.key is not null").select("hold.key", "who", "hold.since", "hold.until"))
         found = ids(lowest_holders(holds, probes, turns, span)).join(assumed.select("turn", F.col("who").alias("_assumed")), "turn").checkpoint()
         assumed = found.select("turn", "who")
         if not found.where("who <> _assumed").take(1):

@@ -98,7 +98,8 @@ def replay(actions: DataFrame, productos: DataFrame, span: int = SPAN, last_id:
     wanted = actions.select(F.explode(imeis).alias("imei")).unionByName(start.select(F.explode(imeis).alias("imei"))).distinct()
     holders = (stored.select(F.explode(imeis).alias("imei")).join(wanted, "imei", "left_semi").groupBy("imei")
                .agg(F.count(F.lit(1)).alias("change")).select("imei", F.lit(0).cast("bigint").alias("turn"), "change").checkpoint())
-    added = actions.where("adds").select("turn", "one", "two", "status", F.posexplode(F.array("one.v", "two.v")).alias("_i", "imei"))
+    added = actions.where("adds").select("turn", F.explode(F.transform(imeis, lambda v: F.struct(
+        v.alias("imei"), F.lit(1).cast("bigint").alias("change")))).alias("_m"))
     new_probes = actions.where("valid").where(F.col("kind").isin("sale", "create")).select(
         "turn", F.posexplode(F.array("one.v", "two.v")).alias("_i", "imei")).where(F.col("imei").isNotNull())
     new_probes = new_probes.where(~F.trim("imei").isin("", "0")).select("imei", "turn", (F.col("_i") + 1).alias("slot"), F.lit(0).alias("own"))
@@ -125,21 +126,19 @@ def replay(actions: DataFrame, productos: DataFrame, span: int = SPAN, last_id:
                              turns=turns, span=span).where(F.col("kind").isNotNull())
         there = F.coalesce("there_before", F.lit(False))
         state = state.withColumn("there", there).withColumn("held", _imeis(F.col("one_before.v"), F.col("two_before.v")))
-        edited = state.where((F.col("kind") == "edit") & F.col("there")).select(
-            "turn", "applied", "held", F.array(*[F.when(F.col(f"sent_{c}").isNotNull(), F.col(f"sent_{c}.v")).otherwise(F.col(f"{c}_before.v"))
-                                                 for c in ("one", "two")]).alias("wants"))
-        after = _imeis(F.col("wants")[0], F.col("wants")[1])
-        gone = state.where((F.col("kind") == "delete") & F.col("there") & F.col("applied")).select("turn", F.explode("held").alias("imei"))
-
-        def moved(rows: DataFrame, change: int) -> DataFrame:
-            return rows.select("imei", "turn", F.lit(change).cast("bigint").alias("change"))
-
-        moves = (holders.unionByName(moved(gone, -1))
-                 .unionByName(moved(edited.where("applied").select("turn", F.explode(F.array_except(after, "held")).alias("imei")), 1))
-                 .unionByName(moved(edited.where("applied").select("turn", F.explode(F.array_except("held", after)).alias("imei")), -1))
-                 .unionByName(moved(added.join(assumed.where("applied"), "turn").where(~F.trim("imei").isin("", "0"))
-                                    .select("turn", "imei").distinct(), 1)))
-        edit_probes = (edited.select("turn", "held", F.posexplode("wants").alias("_i", "imei")).where(~F.trim("imei").isin("", "0"))
+        wants = F.array(*[F.when(F.col(f"sent_{c}").isNotNull(), F.col(f"sent_{c}.v")).otherwise(F.col(f"{c}_before.v")) for c in ("one", "two")])
+        changed = state.where(F.col("kind").isin("edit", "delete") & F.col("there")).select(
+            "turn", "applied", "held", F.when(F.col("kind") == "edit", wants).otherwise(F.array().cast("array<string>")).alias("wants"))
+        after = F.when(F.size("wants") > 0, _imeis(F.try_element_at("wants", F.lit(1)), F.try_element_at("wants", F.lit(2)))).otherwise(F.col("wants"))
+
+        def moved(imeis: Column, change: int) -> Column:
+            return F.transform(imeis, lambda v: F.struct(v.alias("imei"), F.lit(change).cast("bigint").alias("change")))
+
+        moves = (holders
+                 .unionByName(changed.where("applied").withColumn("after", after).select("turn", F.explode(F.concat(
+                     moved(F.array_except("after", "held"), 1), moved(F.array_except("held", "after"), -1))).alias("_m")).select("turn", "_m.*"))
+                 .unionByName(added.join(assumed.where("applied"), "turn").select("turn", "_m.*")))
+        edit_probes = (changed.select("turn", "held", F.posexplode("wants").alias("_i", "imei")).where(~F.trim("imei").isin("", "0"))
                        .select("imei", "turn", (F.col("_i") + 1).alias("slot"), F.array_contains("held", F.col("imei")).cast("int").alias("own")))
         units = state.groupBy("turn").agg(
             F.bool_or(~F.col("there")).alias("missing"),

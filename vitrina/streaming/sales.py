@@ -1,18 +1,22 @@
 """Posting sale requests continuously as they land in the write log.
 
-The write log is read as a stream; replayed deliveries are dropped by a
-streaming de-duplication on request_id and by an anti-join against the
-requests already posted by earlier micro-batches (a late replay included).
+The write log is read as a stream; replayed deliveries, late ones included,
+are dropped by request_id, with the ids seen kept in an on-disk state store.
 Each micro-batch is posted in arrival order (received_at, then request_id)
-against the stored tables plus what earlier micro-batches changed: units
-they sold, trade-in units and customers they added, and every id they gave.  A batch's outputs are written
-under its batch id and marked complete last; a replayed batch rewrites its
-own folder, so restarts neither lose nor double-post a request.
+against the stored tables plus what earlier micro-batches changed.
+
+A batch writes, under its batch id, the records of its sales, every unit and
+customer that differs from the stored tables by then, and the last id given
+in each table.  So a batch reads the stored tables and one earlier batch,
+however many there were.  The folder is marked complete last: a replayed
+batch rewrites its own folder, so restarts neither lose nor double-post a
+request.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +26,13 @@ from vitrina.plans.customers import changed_customer_rows
 from vitrina.plans.sale_requests import SALE_ENDPOINT
 from vitrina.sources.schemas import TABLES, WRITE_REQUESTS
 from vitrina.sources.tables import matching_paths, read_table
-from vitrina.streaming.common import run_available, scratch_folder, stream_source_path
+from vitrina.streaming.common import disk_state, previous_batch, run_available, scratch_folder, stream_source_path
 
 RESULT_SCHEMA = ("request_id bigint, accepted boolean, reason string, venta_id bigint, subtotal decimal(18,2), "
                  "descuento decimal(18,2), impuestos decimal(18,2), total decimal(18,2)")
+#: Tables whose rows sales change, and tables that they only add to.
+CHANGING, GROWING = ("productos", "clientes"), ("ventas", "venta_items", "inventario_movimientos")
+LAST_IDS = ", ".join(f"{name} bigint" for name in GROWING)
 
 
 def _done_batches(spark: SparkSession, out_dir: str, before: int) -> list[str]:
@@ -44,27 +51,41 @@ def _read_outputs(spark: SparkSession, folders: list[str], name: str, schema) ->
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` with each row that micro-batches changed or added as the latest of them left it."""
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)/", 1).cast("bigint")
-    latest = (changes.select("*", batch.alias("_batch")).groupBy("id")
-              .agg(F.max_by(F.struct(*stored.columns), "_batch").alias("row")).select("row.*"))
-    return stored.join(latest.select("id"), "id", "left_anti").select(*stored.columns).unionByName(latest)
+def _with_changes(spark: SparkSession, stored: DataFrame, name: str, batch: str | None) -> DataFrame:
+    """``stored`` with the rows that micro-batches up to the one in folder ``batch`` changed or added."""
+    if batch is None:
+        return stored
+    changed = _read_outputs(spark, [batch], f"{name}_changed", TABLES[name])
+    return stored.join(changed.select("id"), "id", "left_anti").select(*stored.columns).unionByName(changed)
 
 
 def current_tables(spark: SparkSession, data_dir: str, folders: list[str]) -> dict[str, DataFrame]:
     """Stored tables plus the changes of the completed micro-batches."""
-    tables = {n: read_table(spark, data_dir, n) for n in ("productos", "clientes", "ventas", "venta_items",
-                                                          "inventario_movimientos")}
-    if not folders:
-        return tables
-    return {name: _with_changes(stored, _read_outputs(spark, folders, f"{name}_changed", TABLES[name]))
-            if name in ("productos", "clientes")
-            else stored.unionByName(_read_outputs(spark, folders, name, TABLES[name]))
-            for name, stored in tables.items()}
+    last = folders[-1] if folders else None
+    return {name: _with_changes(spark, read_table(spark, data_dir, name), name, last) if name in CHANGING
+            else read_table(spark, data_dir, name).unionByName(_read_outputs(spark, folders, name, TABLES[name]))
+            for name in (*CHANGING, *GROWING)}
+
+
+def _tables_before(spark: SparkSession, data_dir: str, batch: str | None) -> dict[str, DataFrame]:
+    """What posting needs: the changing tables as they are, and of the growing ones any rows with the largest id."""
+    tables = {name: _with_changes(spark, read_table(spark, data_dir, name), name, batch) for name in CHANGING}
+    if batch is None:
+        return tables | {name: read_table(spark, data_dir, name) for name in GROWING}
+    ids = spark.read.schema(LAST_IDS).parquet(os.path.join(batch, "last_ids"))
+    return tables | {name: ids.select(F.col(name).alias("id")) for name in GROWING}
+
+
+def _all_changes(spark: SparkSession, name: str, changed: DataFrame, batch: str | None) -> DataFrame:
+    """``changed`` with the rows that earlier micro-batches changed and this one did not."""
+    if batch is None:
+        return changed
+    earlier = _read_outputs(spark, [batch], f"{name}_changed", TABLES[name])
+    return earlier.join(changed.select("id"), "id", "left_anti").select(*changed.columns).unionByName(changed)
 
 
 def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
+    disk_state(spark)
     source = stream_source_path(data_dir, "write_requests")
     stream = (spark.readStream.schema(WRITE_REQUESTS).parquet(source)
               .where((F.col("metodo") == "POST") & (F.col("endpoint") == SALE_ENDPOINT))
@@ -73,10 +94,9 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
     arrival = ["received_at", "request_id"]
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
-        folders = _done_batches(spark, out_dir, batch_id)
-        posted = _read_outputs(spark, folders, "results", RESULT_SCHEMA).select("request_id")
-        fresh = batch.join(posted, "request_id", "left_anti").checkpoint()
-        tables = current_tables(spark, data_dir, folders)
+        last = previous_batch(spark, out_dir, batch_id)
+        fresh = batch.checkpoint()
+        tables = _tables_before(spark, data_dir, last)
         results, _ = post_sales(fresh, tables["productos"], tables["ventas"], order=arrival)
         results = results.checkpoint()
         bought = apply_buyers(fresh, tables["clientes"], arrival)
@@ -85,11 +105,13 @@ def start_sale_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
             outputs["venta_items"].select(F.col("producto_id").alias("id")).unionByName(
                 outputs["inventario_movimientos"].where(F.col("tipo") == "permuta_ingreso")
                 .select(F.col("producto_id").alias("id"))), "id", "left_semi")
-        publish_batch({"results": results, "ventas": outputs["ventas"], "venta_items": outputs["venta_items"],
-                       "inventario_movimientos": outputs["inventario_movimientos"], "pagos": outputs["pagos"],
-                       "productos_changed": sold_or_new,
-                       "clientes_changed": changed_customer_rows(bought.customers, tables["clientes"]), "rejects": outputs["rejects"]},
-                      os.path.join(out_dir, f"batch={batch_id}"))
+        ids = [t[name].select(F.col("id").alias(name)) for name in GROWING for t in (tables, outputs)]
+        ids = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ids)
+        last_ids = ids.agg(*[F.max(name).alias(name) for name in GROWING])
+        publish_batch({"results": results, **{name: outputs[name] for name in GROWING}, "pagos": outputs["pagos"], "last_ids": last_ids,
+                       "productos_changed": _all_changes(spark, "productos", sold_or_new, last),
+                       "clientes_changed": _all_changes(spark, "clientes", changed_customer_rows(bought.customers, tables["clientes"]), last),
+                       "rejects": outputs["rejects"]}, os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(post_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
