@@ -2,10 +2,10 @@
 
 A text is split by the tokenizer's pattern and each match is encoded by
 itself.  Matches repeat a lot, so each task encodes the distinct ones of a
-batch together: an index from merge rank to the places where that pair
-stands is worked off in rank order, and each merge only looks at the two
-neighbours of the place it touches.  Results are remembered for the task's
-later batches.
+batch together.  An index gives the merge rank of the pair at every place;
+the merges are replayed in rank order, in all pieces at once, and each merge
+only looks at the two neighbours of the place it touches.  Results are
+remembered for the task's later batches.
 
 Token ids travel as one binary value, 4 bytes each, little-endian.
 """
@@ -32,8 +32,11 @@ from vitrina.llm.corpus import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces that a Python process remembers, and texts whose pieces are encoded together.
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 _TEXTS_AT_ONCE = 500
+#: Longer pieces are encoded by ``encode_pieces``, whose work grows with their length and not its square.
+_SHORT = 64
+_NO_PAIR = np.iinfo(np.int64).max
 
 
 def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
@@ -102,6 +105,54 @@ def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
     return out
 
 
+class PairRanks:
+    """The merge rank of two neighbouring tokens, for arrays of them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
+                       if t[:i] in ranks and t[i:] in ranks)
+        self.pairs, self.merged = np.array([*pairs, (_NO_PAIR, _NO_PAIR)], np.int64).T.copy()
+        self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.merged[at], _NO_PAIR)
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, packed.  Each round applies the next merge of every piece: its lowest rank, leftmost first."""
+        piece = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        token = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        rank = np.full(len(token), _NO_PAIR)
+        self._look_up(rank, token, piece, np.arange(len(token)))
+        done = []
+        while len(token):
+            starts = np.flatnonzero(np.diff(piece, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(piece)))
+            live = lowest != _NO_PAIR
+            done.append((piece[~live], token[~live]))
+            piece, token, rank, lowest = piece[live], token[live], rank[live], lowest[live]
+            place = np.flatnonzero(rank == lowest)
+            place = place[np.diff(piece[place], prepend=-1) != 0]
+            token[place] = rank[place]
+            left = np.ones(len(token), bool)
+            left[place + 1] = False
+            piece, token, rank = piece[left], token[left], rank[left]
+            place -= np.arange(len(place))
+            self._look_up(rank, token, piece, np.concatenate([place, place[place > 0] - 1]))
+        piece, token = (np.concatenate(part) for part in zip(*done)) if done else (piece, token)
+        packed = token[np.argsort(piece, kind="stable")].astype("<u4").tobytes()
+        ends = np.cumsum(np.bincount(piece, minlength=len(pieces)) * 4).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _look_up(self, rank: np.ndarray, token: np.ndarray, piece: np.ndarray, place: np.ndarray) -> None:
+        """Set the rank of the pairs that begin at ``place``."""
+        rank[place] = _NO_PAIR
+        place = place[place + 1 < len(token)]
+        place = place[piece[place] == piece[place + 1]]
+        rank[place] = self.find(token[place], token[place + 1])
+
+
 class _Codec:
     """One rank file in one Python process, with what has been encoded there."""
 
@@ -109,16 +160,37 @@ class _Codec:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
         self.by_id = {i: b for b, i in self.ranks.items()}
         self.find = regex.compile(split).findall
+        self.pair_ranks = PairRanks(self.ranks)
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
+
+    def _learn(self, new: list[str]) -> None:
+        """Add pieces to the known ones: from the generation before, or encoded."""
+        unknown = []
+        for piece in new:
+            if (found := self.known_before.get(piece)) is not None:
+                self.known[piece] = found
+            else:
+                unknown.append(piece)
+        short, long = [], []
+        for piece in unknown:
+            data = piece.encode("utf-8", "replace")
+            if (whole := self.ranks.get(data)) is not None:
+                self.known[piece] = whole.to_bytes(4, "little")
+            else:
+                (short if len(data) <= _SHORT else long).append((piece, data))
+        for some, encode in ((short, self.pair_ranks.encode), (long, lambda data: encode_pieces(data, self.ranks))):
+            if some:
+                pieces, data = zip(*some)
+                self.known.update(zip(pieces, encode(list(data))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         out = []
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
+            if len(self.known) > _REMEMBERED:  # pieces still in use return from the generation before
+                self.known_before, self.known = self.known, {}
             split = [self.find(t or "") for t in texts[at:at + _TEXTS_AT_ONCE]]
-            new = list(set().union(*split) - self.known.keys())
-            self.known.update(zip(new, encode_pieces([p.encode("utf-8", "replace") for p in new], self.ranks)))
+            self._learn(list(set().union(*split) - self.known.keys()))
             out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         return out
 
