@@ -109,9 +109,11 @@ class PairRanks:
     """The merge rank of two neighbouring tokens, for arrays of them."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
-                       if t[:i] in ranks and t[i:] in ranks)
-        self.pairs, self.merged = np.array([*pairs, (_NO_PAIR, _NO_PAIR)], np.int64).T.copy()
+        halves = (n for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
+                  for n in (ranks[t[:i]] << 32 | ranks[t[i:]], rank))
+        pairs = np.fromiter(halves, np.int64).reshape(-1, 2)
+        pairs = np.concatenate([pairs[np.argsort(pairs[:, 0])], [[_NO_PAIR, _NO_PAIR]]])
+        self.pairs, self.merged = pairs.T.copy()
         self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,8 +7,10 @@ planes, so its inner product with a code is a few ANDs and bit counts.  The
 estimate's error has a known bound; every vector whose upper bound reaches
 the k-th best lower bound is compared exactly, in double precision.
 
-Vectors are parted by nearest centroid, and a query looks into the
-``PROBES`` nearest parts.  Large parts are cut into shards, as are their
+Vectors are parted by nearest centroid, and a query looks into the nearest
+parts.  How many is measured on each table: a bounded sample of the queries is
+compared with every vector, and as many parts are taken as hold the wanted
+share of what was found.  Large parts are cut into shards, as are their
 queries, so a task's share is bounded.  Equal vectors are searched once.
 """
 
@@ -26,7 +28,8 @@ from vitrina.llm.corpus import kept, read_table
 SHARD_ROWS, SHARD_QUERIES = 16_384, 4096
 #: Centroids are fitted on at most so many vectors; there are at most CENTROIDS of them.
 SAMPLE, CENTROIDS = 20_000, 1024
-PROBES = 32
+#: Queries that the number of parts is measured on, and the share of their neighbours that it must reach.
+MEASURED, RECALL = 256, 0.95
 _PLANES = 6
 _SURE = 3.0  # standard deviations of the estimate's error
 
@@ -98,8 +101,33 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             .groupBy("vec_id").agg(F.min("v").alias("v")))
 
 
+def parts_to_probe(index: DataFrame, queries: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many nearest parts hold ``recall`` of the k nearest other rows of the queries, found by comparing every row."""
+    def top(batches):
+        best = pd.DataFrame({"query": [], "score": [], "part": []})
+        for rows in batches:
+            if not len(rows):
+                continue
+            unit = np.stack(rows["v"].to_list())
+            scores = queries @ (unit / np.linalg.norm(unit, axis=1, keepdims=True)).T
+            at = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, :k + 1]
+            new = pd.DataFrame({"query": np.repeat(np.arange(len(queries)), at.shape[1]), "score": np.take_along_axis(scores, at, 1).ravel(),
+                                "part": rows["part"].to_numpy()[at].ravel()})
+            best = pd.concat([best, new]).sort_values("score", ascending=False, kind="stable").groupby("query").head(k + 1)
+        yield best.astype({"query": "int32", "part": "int32", "score": "float64"})
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "part"))
+    found = (index.select("v", "part").mapInPandas(top, "query int, score double, part int")
+             .withColumn("place", place).where(F.col("place").between(2, k + 1)).select("query", "part").toPandas())  # place 1 is the query
+    if not len(found):
+        return len(centres)
+    order = np.argsort(np.argsort(-(queries @ centres.T), axis=1, kind="stable"), axis=1)
+    needed = np.sort(order[found["query"], found["part"]] + 1)
+    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
+
+
 def search(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-           probes: int = PROBES, shard_rows: int = SHARD_ROWS) -> DataFrame:
+           recall: float = RECALL, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest other rows of each row for which ``is_query`` (of its id) holds.
 
     Rows whose vector is null, zero or not finite take no part, nor do those
@@ -131,13 +159,18 @@ def search(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vec
         codes, fit = encode(unit, turn)
         return pd.DataFrame({"part": (unit @ centres.T).argmax(1).astype("int32"), "code": [c.tobytes() for c in codes], "fit": fit})
 
+    index = kept(unique.withColumn("x", indexed("v")).select("uid", "ids", "v", "x.part", "x.code", "x.fit"))
+    asked = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), "v")
+    probes = len(centres)
+    if probes > 1:
+        some = np.array([r["v"] for r in asked.orderBy(F.xxhash64("query_id")).limit(MEASURED).collect()]).reshape(-1, dim)
+        probes = parts_to_probe(index, some / np.linalg.norm(some, axis=1, keepdims=True), centres, k, recall)
+
     @pandas_udf("array<int>")
     def probed(v: pd.Series) -> pd.Series:
         near = np.argsort(-(np.stack(v.to_list()) @ centres.T), axis=1, kind="stable")[:, :probes] if len(v) else []
         return pd.Series(list(near), dtype=object)
 
-    index = kept(unique.withColumn("x", indexed("v")).select("uid", "ids", "v", "x.part", "x.code", "x.fit"))
-    asked = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), "v")
     asked = kept(asked.join(index.select("v", "uid"), "v").select("query_id", "uid"))
     questions = kept(index.join(asked.select("uid").distinct(), "uid", "left_semi")
                      .select(F.col("uid").alias("asker"), F.col("v").alias("q"), F.explode(probed("v")).alias("part")))
@@ -153,7 +186,7 @@ def search(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vec
 
     def compare(have: pd.DataFrame, want: pd.DataFrame) -> pd.DataFrame:
         if not len(have) or not len(want):
-            return pd.DataFrame({"asker": [], "ids": [], "score": []})
+            return pd.DataFrame({"asker": np.zeros(0, np.int64), "ids": np.zeros(0, object), "score": np.zeros(0)})
         uids = have["uid"].to_numpy()
         codes = np.frombuffer(b"".join(have["code"]), np.uint64).reshape(len(have), -1)
         found = nearest(np.stack(have["v"].to_list()), uids, codes, have["fit"].to_numpy(),
