@@ -96,7 +96,7 @@ def sign_ins(write_requests: DataFrame, usuarios: DataFrame) -> DataFrame:
 def new_accounts(sign_in_rows: DataFrame) -> DataFrame:
     """Accounts a sign-in batch appends: verified users."""
     return sign_in_rows.where("created").select(
-        F.col("new_id").alias("id"), F.col("who.nombre").alias("nombre"), F.lit("").alias("apellido"),
+        F.col("new_id").alias("id"), F.col("who.nombre").alias("nombre"), F.lit(None).cast("string").alias("apellido"),
         F.col("who.correo").alias("correo"), F.lit("user").alias("rol"), F.lit(None).cast("string").alias("username"),
         F.lit(1).alias("verificado"), F.lit(None).cast("string").alias("token_verificacion"))
 
@@ -118,6 +118,21 @@ def apply_verifications(usuarios: DataFrame, results: DataFrame) -> DataFrame:
     return j.withColumn("verificado", F.when(F.col("_v"), F.lit(1)).otherwise(F.col("verificado"))).drop("_v")
 
 
+def refreshed_accounts(usuarios: DataFrame, write_requests: DataFrame, read_requests: DataFrame) -> DataFrame:
+    """The whole ``usuarios`` table after all sign-ins, role changes and verifications of the logs.
+
+    A role change reaches an account that a sign-in added only if it came after that sign-in.
+    """
+    added = sign_ins(write_requests, usuarios).where("created").select("request_id", "new_id", "who", "created").checkpoint()
+    since = added.select(F.col("new_id").alias("id"), F.col("request_id").alias("_since"))
+    accounts = usuarios.unionByName(new_accounts(added)).join(since, "id", "left")
+    changes = role_requests(write_requests).where("accepted").select(F.col("id_usuario").alias("id"), F.col("rol").alias("_rol"), "request_id")
+    last = (changes.join(since, "id", "left").where(F.col("_since").isNull() | (F.col("request_id") > F.col("_since")))
+            .groupBy("id").agg(F.max_by("_rol", "request_id").alias("_rol")))
+    final = accounts.join(last, "id", "left").withColumn("rol", F.coalesce("_rol", "rol")).select(usuarios.columns)
+    return apply_verifications(final, verifications(read_requests, usuarios))
+
+
 # ---------------------------------------------------------------- jobs
 
 def login_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +140,12 @@ def login_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_status(read_table(spark, data_dir, "write_requests"), read_table(spark, data_dir, "usuarios"))
 
 
+def staff_accounts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staff account after all logged sign-ins, role changes and verifications, without its token."""
+    return refreshed_accounts(*[read_table(spark, data_dir, t) for t in ("usuarios", "write_requests", "read_requests")]).drop(
+        "token_verificacion")
+
+
 def user_role_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's role after the valid role-change requests."""
     return apply_roles(read_table(spark, data_dir, "write_requests"), read_table(spark, data_dir, "usuarios"))
