@@ -62,6 +62,8 @@ def buyer_customers(reqs: DataFrame, clientes: DataFrame, span: int = SPAN, zero
     probes = reqs.select("turn", F.explode(_keys("documento", "email", "telefono")).alias("key")).where("key is not null")
     stored = (clientes.select(F.col("id").alias("who"), F.explode(_keys("dni_cuit", "email", "telefono")).alias("key"))
               .join(probes.select("key").distinct(), "key", "left_semi").checkpoint())
+    # A key is held by those who store it or write it in a request, so this many rows at most are worked off for it.
+    crowded = [r[0] for r in probes.select("key").unionByName(stored.select("key")).groupBy("key").count().where(F.col("count") > span).collect()]
     mine = reqs.select("turn", *[F.col(c).alias(f"_{c}") for c in ("documento", "email", "telefono")])
     values = ["email", "telefono"]
 
@@ -95,7 +97,7 @@ def buyer_customers(reqs: DataFrame, clientes: DataFrame, span: int = SPAN, zero
         holds = unchanged.unionByName(added)
         for rows in (ended.select("who", F.explode(past).alias("hold")), lasting.select("who", F.explode(present).alias("hold"))):
             holds = holds.unionByName(rows.where("hold.key is not null").select("hold.key", "who", "hold.since", "hold.until"))
-        found = ids(lowest_holders(holds, probes, turns, span)).join(assumed.select("turn", F.col("who").alias("_assumed")), "turn").checkpoint()
+        found = ids(lowest_holders(holds, probes, turns, span, crowded)).join(assumed.select("turn", F.col("who").alias("_assumed")), "turn").checkpoint()
         assumed = found.select("turn", "who")
         if not found.where("who <> _assumed").take(1):
             return assumed
