@@ -29,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row of the mix."""
-    return byte_bpe.encode_documents(docs, byte_bpe.default_ranks_path()).drop("decoded")
+    """The token ids of each row of the mix, with the bytes that they decode to."""
+    return byte_bpe.encode_documents(docs, byte_bpe.default_ranks_path())
 
 
 STAGES = [
