@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns that one group may cover.
+#: Turns that one group of a crowded key may cover.
 SPAN = 200_000
 _FOREVER = (1 << 63) - 1
 
