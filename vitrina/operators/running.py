@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.topk import default_blocks
+from vitrina.operators.ids import default_blocks
 from vitrina.session import ensure_checkpoint_dir
 
 
