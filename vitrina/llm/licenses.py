@@ -1,10 +1,12 @@
 """Licence notices in documents: a paragraph classifier, confirmed against the notices themselves.
 
-A multinomial logistic regression over hashed word pairs gives each
-paragraph a probability for every licence family and for ``unknown``.  It is
-trained on the notices below, whole and in parts, against paragraphs of the
-corpus.  The cut between licence and unknown is calibrated: of corpus
-paragraphs that share little with any notice, one in a thousand may pass.
+A multinomial logistic regression over the word pairs of the notices gives
+each paragraph a probability for every licence family and for ``unknown``.  It
+is trained on the notices below, whole and in parts, against all paragraphs of
+the corpus that share little with any notice.  Paragraphs with the same of
+these pairs are alike to it, so they are counted and go in as one weighted row.
+The cut between licence and unknown is calibrated on the same paragraphs: one
+in a thousand may pass.
 A notice may stand anywhere in a longer paragraph: the stretch that holds the
 largest share of a notice's word pairs is then classified in its place.
 What passes is reported if it agrees with a notice of the predicted family.  Texts that lack the words any such agreement needs are
@@ -21,7 +23,7 @@ from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +52,10 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
     "reserved": ["All rights reserved", "Copyright, all rights reserved", "No part of this work may be reproduced without permission"],
 }
-_FEATURES = 1 << 14
-#: Documents whose paragraphs stand for ordinary text in training.
-_BACKGROUND_DOCS = 400
 _PASS_RATE = 0.001
 _CONFIRMED = 0.5
-_STRANGE = 0.2
+#: Ordinary paragraphs hold no larger share of any notice's word pairs.
+_STRANGE = 0.3
 
 
 def tokens(text: Column) -> Column:
@@ -113,34 +113,55 @@ def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return lines.where(F.trim("line") != "")
 
 
+def pair_vectors(pairs: list[str]) -> PipelineModel:
+    """Turns ``words`` into ``features``, which tell of each of the given word pairs whether it is there."""
+    return PipelineModel([NGram(n=2, inputCol="words", outputCol="grams"),
+                          CountVectorizerModel.from_vocabulary(pairs, inputCol="grams", outputCol="features").setBinary(True)])
+
+
+def alike_lines(lines: DataFrame, pairs: list[str]) -> DataFrame:
+    """(features, held, n): how many of ``lines`` (line) hold exactly these of the given word pairs; every line counts."""
+    vectors = pair_vectors(pairs).transform(lines.select(tokens(F.col("line")).alias("words")))
+    there = vector_to_array("features")
+    return vectors.groupBy("features").agg(F.count(F.lit(1)).alias("n")).select(
+        "features", F.filter(F.zip_with(F.lit(pairs), there, lambda p, x: F.when(x > 0, p)), lambda p: p.isNotNull()).alias("held"), "n")
+
+
 class LicenceClassifier:
     """The trained regression with its calibrated cut."""
 
     def __init__(self, lines: DataFrame):
-        """``lines`` (line) is ordinary text in a bounded number of rows; it may hold some notices."""
+        """``lines`` (line) is the text that notices have to stand out from; it may hold some notices."""
         spark = lines.sparkSession
         self.notices = _notice_words(spark)
         self.families = [*self.notices, UNKNOWN]
         everything = [n[1:-1] for ns in self.notices.values() for n in ns]
-        words = _with_pairs(lines.select(tokens(F.col("line")).alias("words")))
-        ordinary = words.where(_agreement(everything) < _STRANGE).drop("pairs").withColumn("part", F.pmod(F.xxhash64("words"), F.lit(2)))
+        pairs = sorted({f"{a} {b}" for ns in self.notices.values() for n in ns for a, b in zip(n, n[1:])})
+        largest = F.array_max(F.transform(_notice_pairs(everything), lambda n: _held(F.col("held"), n)))
+        # Stored first, or every single line would be compared with the notices.
+        ordinary = kept(alike_lines(lines, pairs)).where(largest <= _STRANGE)
         parts = [(float(k), n[a:b]) for k, f in enumerate(self.notices) for n in self.notices[f]
-                 for a, b in ((0, len(n)), (1, len(n)), (0, len(n) - 1), (0, max(4, len(n) // 2)), (len(n) // 2, len(n))) for _ in range(20)]
-        known = spark.createDataFrame(parts, "label double, words array<string>")
-        rest = ordinary.where("part = 0").select(F.lit(float(len(self.notices))).alias("label"), "words")
-        pairs = [NGram(n=2, inputCol="words", outputCol="grams"),
-                 HashingTF(numFeatures=_FEATURES, binary=True, inputCol="grams", outputCol="features")]
-        self.model = PipelineModel(pairs)
-        train = self.model.transform(known.unionByName(rest).coalesce(4))
-        fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15).fit(train)
-        self.model = PipelineModel([*pairs, fitted])
-        strange = self.licensed(ordinary.where("part = 1")).agg(F.percentile_approx("licence", 1 - _PASS_RATE, 10_000)).first()[0]
+                 for a, b in ((0, len(n)), (1, len(n)), (0, len(n) - 1), (0, max(4, len(n) // 2)), (len(n) // 2, len(n)))]
+        # An empty line is ordinary in any corpus.
+        known = [(label, n, 1.0) for label, n in [*parts, (float(len(self.notices)), [])]]
+        total = ordinary.agg(F.sum("n")).first()[0] or 1
+        # However many there are, ordinary lines weigh as much as the notices.
+        rest = ordinary.select(F.lit(float(len(self.notices))).alias("label"), "features", (F.col("n") * (len(parts) / total)).alias("weight"))
+        self.vectors = pair_vectors(pairs)
+        known = self.vectors.transform(spark.createDataFrame(known, "label double, words array<string>, weight double").coalesce(1))
+        self.model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15, weightCol="weight").fit(
+            known.select(rest.columns).unionByName(rest))
+        # Rounded, so that the percentile keeps few values apart.
+        strange = self._scored(ordinary).agg(F.percentile(F.round("licence", 4), 1 - _PASS_RATE, F.col("n"))).first()[0]
         self.cut = min(0.9, max(0.5, strange or 0.0))
 
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        scored = self.model.transform(rows).withColumn("p", vector_to_array("probability"))
+        return scored.withColumn("licence", 1 - F.element_at("p", -1)).drop("grams", "features", "rawPrediction", "probability", "prediction")
+
     def licensed(self, words: DataFrame) -> DataFrame:
         """``words`` with ``p``, the probability of each family, and ``licence``, that of any but unknown."""
-        scored = self.model.transform(words).withColumn("p", vector_to_array("probability"))
-        return scored.withColumn("licence", 1 - F.element_at("p", -1)).drop("grams", "features", "rawPrediction", "probability", "prediction")
+        return self._scored(self.vectors.transform(words))
 
 
 def signal_words(notices: dict[str, list[list[str]]]) -> str:
@@ -185,8 +206,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and empty texts have no paragraphs.  Repeated rows are reported as
     often as they occur.
     """
-    chosen = docs.where(F.col(text_col).isNotNull()).orderBy(F.xxhash64(F.col(id_col))).limit(_BACKGROUND_DOCS)
-    classifier = LicenceClassifier(paragraphs(chosen, id_col, text_col))
+    classifier = LicenceClassifier(paragraphs(docs, id_col, text_col))
     signal = signal_words(classifier.notices)
     likely = docs.where(F.lower(F.col(text_col)).rlike(signal))
     lines = (paragraphs(likely, id_col, text_col).where(F.lower("line").rlike(signal))
